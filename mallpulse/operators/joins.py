@@ -1,0 +1,21 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task without asking the planner.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so the planner (and adaptive execution, from runtime sizes)
+    picks a shuffled join instead.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
