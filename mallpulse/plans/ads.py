@@ -110,17 +110,23 @@ def _as_of_col(accepted: DataFrame, column: str, as_of: datetime | None) -> Colu
     return accepted.select(F.max(column)).scalar()
 
 
+def last_hour_series(minutes: DataFrame, end_minute: Column) -> DataFrame:
+    """Per ad, the JSON series of the 60 minutes ending with ``end_minute``, from per-minute counts."""
+    start = F.timestamp_micros(F.unix_micros(end_minute) - 59 * _MINUTE_MICROS)
+    per = (minutes.filter((F.col("minute") >= start) & (F.col("minute") <= end_minute))
+           .withColumn("label", utc_hh_mm("minute")))
+    grouped = per.groupBy("ad_id").agg(F.sort_array(F.collect_list(F.struct("minute", "label", "click_count")))
+                                       .alias("_m"))
+    return grouped.select("ad_id", one_key_objects_json("_m", "label", "click_count").alias("minute_counts_json"))
+
+
 def last_hour_trend(accepted: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Per ad, counts of the 60 event-time minutes ending with ``as_of``'s minute, as a JSON series.
 
     ``as_of`` defaults to the latest event time among the accepted clicks.
     """
     end = utc_minute(_as_of_col(accepted, "ts", as_of))
-    start = F.timestamp_micros(F.unix_micros(end) - 59 * _MINUTE_MICROS)
-    per = minute_counts(accepted).filter((F.col("minute") >= start) & (F.col("minute") <= end))
-    grouped = per.groupBy("ad_id").agg(F.sort_array(F.collect_list(F.struct("minute", "label", "click_count")))
-                                       .alias("_m"))
-    return grouped.select("ad_id", one_key_objects_json("_m", "label", "click_count").alias("minute_counts_json"))
+    return last_hour_series(minute_counts(accepted), end)
 
 
 def last_hour_by_arrival(accepted: DataFrame, as_of: datetime | None = None) -> DataFrame:
