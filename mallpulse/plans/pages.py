@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.functions.formatting import percent_text
@@ -52,23 +52,27 @@ def _pair_counts(actions: DataFrame, keys: Sequence[str] = (), sources: Sequence
     return hops.groupBy(*keys, "page_id", "next_page_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _with_visits(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each source page's visits: the sum of its pair counts (last rows included).
+
+    The pair-count table is small (pages x pages per key), so a window over it
+    replaces a second aggregate and a join, and the log is paired only once.
+    """
+    return pairs.withColumn("visit_count", F.sum("n").over(Window.partitionBy(*keys, "page_id")))
+
+
 def page_hop_counts(actions: DataFrame) -> DataFrame:
     """All observed page pairs with hop counts, the source page's visits and the rate."""
-    pairs = _pair_counts(actions)
-    visits = pairs.groupBy("page_id").agg(F.sum("n").alias("visit_count"))
-    hops = pairs.filter(F.col("next_page_id").isNotNull())
-    out = hops.join(visits, "page_id")
+    out = _with_visits(_pair_counts(actions), ()).filter(F.col("next_page_id").isNotNull())
     return out.select(F.col("page_id").alias("from_page"), F.col("next_page_id").alias("to_page"),
                       F.col("n").alias("hop_count"), "visit_count",
                       (F.col("n") / F.col("visit_count")).alias("rate"))
 
 
 def _conversion(pairs_df: DataFrame, pairs: list[tuple[int, int]], keys: Sequence[str]) -> DataFrame:
-    visits = pairs_df.groupBy(*keys, "page_id").agg(F.sum("n").alias("visit_count"))
     wanted = reduce(lambda a, b: a | b,
                     [(F.col("page_id") == a) & (F.col("next_page_id") == b) for a, b in pairs])
-    hops = pairs_df.filter(wanted)
-    out = hops.join(visits, [*keys, "page_id"])
+    out = _with_visits(pairs_df, keys).filter(wanted)
     return out.select(
         *keys,
         F.concat_ws("->", F.col("page_id").cast("string"), F.col("next_page_id").cast("string")).alias("page_flow"),
