@@ -28,8 +28,14 @@ _MINUTE_MICROS = 60_000_000
 
 
 def decoded_clicks(log: DataFrame) -> DataFrame:
-    """Distinct valid records with their arrival micro-batch."""
-    return decode(distinct_records(log)).withColumn("batch", arrival_batch())
+    """Distinct valid records with their arrival micro-batch, materialized once.
+
+    Bans are derived from the clicks and then applied to the same clicks, so
+    the plan would otherwise read, de-duplicate and decode the log three
+    times. A reliable checkpoint (to the session's shared checkpoint folder)
+    stores the compact decoded table once and cuts the lineage.
+    """
+    return decode(distinct_records(log)).withColumn("batch", arrival_batch()).checkpoint()
 
 
 def blacklist(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -41,8 +41,12 @@ def with_line_fields(records: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset)."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (partition, offset).
+
+    Copies of a record are equal in every column, so a whole-row ``distinct``
+    (a hash aggregate with map-side combining) keeps exactly one of each.
+    """
+    return records.distinct()
 
 
 def decode(records: DataFrame) -> DataFrame:
