@@ -63,3 +63,14 @@ def category_tokens() -> Column:
             .when(F.col("order_category_ids").isNotNull(), list_tokens("order_category_ids"))
             .when(F.col("pay_category_ids").isNotNull(), list_tokens("pay_category_ids"))
             .otherwise(F.array().cast("array<string>")))
+
+
+def unique_actions(actions, *cols: str):
+    """One row per action id with the given columns.
+
+    Rows sharing an action id are exact copies, so a ``distinct`` over the
+    id and the needed columns keeps one of each, shuffling only those
+    columns, and combines copies map-side.
+    """
+    keep = ["action_id", *[c for c in cols if c != "action_id"]]
+    return actions.select(*keep).distinct()

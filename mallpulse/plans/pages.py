@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mallpulse.functions.actions import unique_actions
 from mallpulse.functions.formatting import percent_text
 from mallpulse.functions.timeparts import utc_day
 from mallpulse.operators.session_order import with_next
@@ -113,7 +114,7 @@ def session_page_paths(actions: DataFrame, chunk_seconds: int = 3600) -> DataFra
     Pages are first gathered per (session, time chunk) in parallel and the
     chunk lists then concatenated in chunk order.
     """
-    rows = actions.dropDuplicates(["action_id"]).select("session_id", "action_time", "action_id", "page_id")
+    rows = unique_actions(actions, "session_id", "action_time", "page_id")
     chunk = F.floor(F.unix_micros("action_time") / (chunk_seconds * 1_000_000))
     parts = (rows.withColumn("_chunk", chunk)
                  .groupBy("session_id", "_chunk")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind, is_click
+from mallpulse.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind, is_click, unique_actions
 from mallpulse.functions.timeparts import utc_day
 from mallpulse.operators.distinct import distinct_counts
 from mallpulse.operators.joins import broadcast_if_small
@@ -27,7 +27,9 @@ def normalized_keyword(col: str = "search_keyword"):
 
 def session_summary(actions: DataFrame) -> DataFrame:
     """One row per session: user, time span, actions by kind, distinct pages, main city."""
-    once = actions.dropDuplicates(["action_id"]).withColumn("kind", action_kind(with_search=True))
+    once = unique_actions(actions, "session_id", "user_id", "action_time", "page_id", "city_id", "search_keyword",
+                          "click_category_id", "order_category_ids", "pay_category_ids") \
+        .withColumn("kind", action_kind(with_search=True))
     base = once.groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min("action_time").alias("first_time"), F.max("action_time").alias("last_time"),
@@ -49,7 +51,7 @@ def session_summary(actions: DataFrame) -> DataFrame:
 
 def session_length_percentiles(actions: DataFrame, percentiles=(50, 90, 99), accuracy: int = 10_000) -> DataFrame:
     """Approximate percentiles of session length (actions) and duration (seconds) per start day."""
-    once = actions.dropDuplicates(["action_id"])
+    once = unique_actions(actions, "session_id", "action_time")
     sessions = once.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_actions"),
         F.min("action_time").alias("first"), F.max("action_time").alias("last"))
@@ -80,7 +82,8 @@ def city_daily_active_users(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
 def user_daily_activity(actions: DataFrame) -> DataFrame:
     """Per (user, UTC day): distinct sessions, actions, and actions of each kind."""
-    once = (actions.dropDuplicates(["action_id"])
+    once = (unique_actions(actions, "user_id", "session_id", "action_time", "click_category_id",
+                           "order_category_ids", "pay_category_ids")
             .withColumn("day", utc_day("action_time")).withColumn("kind", action_kind()))
     return once.groupBy("user_id", "day").agg(
         F.count_distinct("session_id").alias("sessions"), F.count(F.lit(1)).alias("actions"),
