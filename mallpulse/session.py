@@ -51,3 +51,21 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/mallpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a run over ``input_bytes`` on ``executor_cores_total`` cores.
+
+    The initial shuffle partition count gives about ``target_partition_bytes``
+    per partition (never fewer than two waves of cores); adaptive execution
+    then coalesces small partitions and splits skewed ones at runtime. Scan
+    splits stay at 256 MB so that a task's input fits in executor memory.
+    """
+    partitions = max(2 * executor_cores_total, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
