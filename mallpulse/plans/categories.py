@@ -54,6 +54,23 @@ def category_top10_by_day(actions: DataFrame, n: int = 10) -> DataFrame:
                          F.col("rank").cast("int"))
 
 
+def category_top10_by_area(actions: DataFrame, cities: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` top categories of each sales area; actions of unknown cities drop out.
+
+    Counts are taken per (city, category) first and only then mapped to areas
+    through the small city table, so the join sees pre-aggregated rows.
+    """
+    per_city = category_action_counts(actions, ("city_id",))
+    areas = broadcast_if_small(cities.select("city_id", "area"))
+    counts = per_city.join(areas, "city_id").groupBy("area", "category_id").agg(
+        F.sum("click_count").cast("bigint").alias("click_count"),
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("pay_count").cast("bigint").alias("pay_count"))
+    ranked = top_n_per_group(counts, ["area"], count_order(), n)
+    return ranked.select("area", "category_id", "click_count", "order_count", "pay_count",
+                         F.col("rank").cast("int"))
+
+
 def category_session_clicks(actions: DataFrame) -> DataFrame:
     """Click counts per (category as text, session)."""
     clicks = actions.filter(is_click()).select(
@@ -151,6 +168,31 @@ FROM counts
 QUALIFY rank <= 10
 """
 
+CATEGORY_TOP10_BY_AREA_SQL = """
+WITH rows AS (
+    SELECT c.area, v.click_category_id, v.order_category_ids, v.pay_category_ids,
+           CASE WHEN v.click_category_id IS NOT NULL AND v.click_category_id <> -1 THEN 'click'
+                WHEN v.order_category_ids IS NOT NULL THEN 'order'
+                WHEN v.pay_category_ids IS NOT NULL THEN 'pay' END AS kind
+    FROM user_visit_action v JOIN city_info c ON v.city_id = c.city_id),
+  tokens AS (
+    SELECT area, kind, CAST(click_category_id AS VARCHAR) AS category_id FROM rows WHERE kind = 'click'
+    UNION ALL
+    SELECT area, kind, unnest(string_split(order_category_ids, ',')) FROM rows WHERE kind = 'order'
+    UNION ALL
+    SELECT area, kind, unnest(string_split(pay_category_ids, ',')) FROM rows WHERE kind = 'pay'),
+  counts AS (
+    SELECT area, category_id, count(*) FILTER (WHERE kind = 'click') AS click_count,
+           count(*) FILTER (WHERE kind = 'order') AS order_count,
+           count(*) FILTER (WHERE kind = 'pay') AS pay_count
+    FROM tokens WHERE category_id <> '' GROUP BY 1, 2)
+SELECT area, category_id, click_count, order_count, pay_count,
+       CAST(row_number() OVER (PARTITION BY area ORDER BY click_count DESC, order_count DESC, pay_count DESC,
+                               category_id) AS INTEGER) AS rank
+FROM counts
+QUALIFY rank <= 10
+"""
+
 CATEGORY_SESSION_CLICKS_SQL = """
 SELECT CAST(click_category_id AS VARCHAR) AS category_id, session_id, count(*) AS click_count
 FROM user_visit_action
@@ -198,6 +240,11 @@ def run_category_top10_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_top10_by_day(read_table(spark, base_dir, "user_visit_action"))
 
 
+def run_category_top10_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return category_top10_by_area(read_table(spark, base_dir, "user_visit_action"),
+                                  read_table(spark, base_dir, "city_info"))
+
+
 def run_category_session_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_session_clicks(read_table(spark, base_dir, "user_visit_action"))
 

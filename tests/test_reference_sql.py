@@ -12,7 +12,7 @@ CASES = [
     (categories, "category_top10"), (categories, "category_action_counts"),
     (categories, "action_category_rows"), (categories, "category_session_clicks"),
     (categories, "category_top10_sessions"), (categories, "category_top10_by_day"),
-    (categories, "area_top3_categories"),
+    (categories, "area_top3_categories"), (categories, "category_top10_by_area"),
     (pages, "page_visit_counts"), (pages, "session_page_hops"), (pages, "page_hop_counts"),
     (pages, "page_conversion_rate"), (pages, "page_conversion_by_day"), (pages, "session_page_paths"),
     (products, "area_top3_products"), (products, "area_bottom3_products"), (products, "area_product_clicks"),
