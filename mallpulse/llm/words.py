@@ -1,4 +1,4 @@
-"""Words, word hashes and Arrow batches shared by the text operators.
+"""Words, word hashes and stored tables shared by the text operators.
 
 A word is a run of characters other than blank, tab, line feed, vertical tab,
 form feed and carriage return. That is how ``bytes.split()`` cuts UTF-8, so
@@ -7,14 +7,14 @@ texts travel to Python as binary and are never decoded there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mallpulse.session import run_dir
 from mallpulse.sources.tables import table_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -28,6 +28,13 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder of this run and read it back, so that its size is known to the planner."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in a text column; null counts as no words."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
@@ -78,9 +85,3 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * np.cumprod(powers, dtype=np.uint64), dtype=np.uint64, out=sums[1:])
     return mix((sums[length:] - sums[:n]) * np.cumprod(inverses, dtype=np.uint64))
-
-
-def table_batches(rows: Iterator[dict[str, list]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Arrow batches from dictionaries of columns."""
-    for columns in rows:
-        yield pa.RecordBatch.from_pydict(columns, schema=schema)
