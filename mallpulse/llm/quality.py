@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from mallpulse.llm.words import WordCache, read_corpus, stored
 
 FEATURE_BITS = 20
-STEM_BYTES = 4
+# A word counts by its first bytes, for each of these lengths.
+STEM_BYTES = (4, 7)
 
 # Labelled documents that the classifier is fitted on, chosen by a hash of their ids.
 TRAINING_DOCS = 20_000
 STEPS = 200
-# Features in fewer training documents than this carry no weight.
-LEAST_DOCS = 4
-# Features whose log frequencies in the two classes differ by less than this carry no weight either.
-LEAST_RATIO = 1.5
+# Only features whose log frequencies in the two classes differ by more than this, and by more than so many
+# standard errors, carry weight.
+LEAST_RATIO = 1.0
+LEAST_ERRORS = 2.5
 
 
 def _slot(kind: bytes, value: bytes) -> int:
@@ -45,20 +46,22 @@ def features(text: bytes | None) -> np.ndarray:
     """Distinct feature numbers of a text: how its words begin, and coarse shares of its make-up.
 
     The first bytes of a word stand in for its stem, so inflected forms of a
-    rare word support each other.
+    rare word support each other. Longer beginnings tell words apart that
+    only start alike.
     """
     text = text or b""
     words = text.lower().split()
     size, n = max(1, len(text)), max(1, len(words))
-    stems = np.fromiter((_stems[w[:STEM_BYTES]] for w in words), dtype=np.int32, count=len(words))
+    different = set(words)
+    stems = [_stems[s] for length in STEM_BYTES for s in {w[:length] for w in different}]
     shares = {
         b"symbols ": len(text.translate(None, _PLAIN)) / size,
         b"capitals ": (len(text) - len(text.translate(None, _CAPITALS))) / size,
-        b"distinct ": len(set(words)) / n ** 0.8,
+        b"distinct ": len(different) / n ** 0.8,
         b"length ": size / n / 40,
     }
     made_up = [_slot(name, b"%d" % min(20, int(20 * share))) for name, share in shares.items()]
-    return np.unique(np.append(stems, np.array(made_up, dtype=np.int32)))
+    return np.unique(np.array(stems + made_up, dtype=np.int32))
 
 
 def fit(rows: Sequence[np.ndarray], good: Sequence[bool], steps: int = STEPS, penalty: float = 3e-4) -> np.ndarray:
@@ -77,7 +80,7 @@ def fit(rows: Sequence[np.ndarray], good: Sequence[bool], steps: int = STEPS, pe
     doc, mine = np.repeat(np.arange(len(y)), lengths), np.repeat(y, lengths)
     yes, no = np.bincount(slots[mine], minlength=n_slots), np.bincount(slots[~mine], minlength=n_slots)
     scale = np.log((yes + 1) / (y.sum() + 2)) - np.log((no + 1) / ((~y).sum() + 2))
-    scale[(yes + no < LEAST_DOCS) | (abs(scale) < LEAST_RATIO)] = 0
+    scale[abs(scale) < np.maximum(LEAST_RATIO, LEAST_ERRORS * np.sqrt(1 / (yes + 1) + 1 / (no + 1)))] = 0
     told = scale[slots] != 0
     used, at = np.unique(slots[told], return_inverse=True)
     doc, x = doc[told], scale[slots[told]]
