@@ -47,7 +47,7 @@ def id_tokens(col: str | Column) -> Column:
     """Comma-list tokens trimmed of blanks and parsed as base-10 64-bit ids; others dropped."""
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.transform(F.split(c, ",", -1), lambda t: F.trim(t))
-    ints = F.filter(trimmed, lambda t: t.rlike(r"^[+-]?[0-9]+$"))
+    ints = F.filter(trimmed, lambda t: t.rlike(r"\A[+-]?[0-9]+\z"))
     parsed = F.transform(ints, lambda t: t.try_cast("bigint"))
     return F.filter(parsed, lambda v: v.isNotNull())
 

@@ -1,11 +1,4 @@
-"""Distinct counts that are sketched for large groups and exact for small ones.
-
-Large groups get a HyperLogLog++ estimate (``approx_count_distinct`` with a
-1% relative standard deviation; its partial sketches merge map-side, so a
-hot group ships one sketch per task). Groups whose estimate falls below a
-cut are recounted exactly from their (group, value) pairs, which are few by
-construction, so small counts are exact.
-"""
+"""Approximate distinct counts by theta sketches, in one pass over the rows."""
 
 from __future__ import annotations
 
@@ -14,26 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.01
-EXACT_BELOW = 1000
+# A sketch keeps up to 2**14 hashes: counts below that are exact, larger ones off by about 0.8%.
+LOG_ENTRIES = 14
 
 
-def distinct_counts(df: DataFrame, group: Sequence[str], columns: dict[str, str],
-                    extra_aggs: Sequence = (), exact_below: int = EXACT_BELOW) -> DataFrame:
+def distinct_counts(df: DataFrame, group: Sequence[str], columns: dict[str, str], extra_aggs: Sequence = ()) -> DataFrame:
     """Per group, an estimate of the distinct values of each column (``{output: column}``).
 
-    Estimates below ``exact_below`` are replaced by exact counts. ``extra_aggs``
-    are further aggregate columns computed in the same pass.
+    Sketches merge map-side, so a hot group ships one sketch per task.
+    ``extra_aggs`` are further aggregate columns computed in the same pass.
     """
-    g = list(group)
-    est = df.groupBy(*g).agg(*[F.approx_count_distinct(c, RSD).alias(f"_est_{o}") for o, c in columns.items()],
-                             *extra_aggs)
-    out = est
-    for o, c in columns.items():
-        small = est.filter(F.col(f"_est_{o}") < exact_below).select(*g)
-        exact = (df.select(*g, c).join(small, g, "left_semi").distinct()
-                   .groupBy(*g).agg(F.count(c).alias(f"_exact_{o}")))
-        out = out.join(exact, g, "left").withColumn(
-            o, F.coalesce(F.col(f"_exact_{o}"), F.col(f"_est_{o}")).cast("bigint"))
-        out = out.drop(f"_exact_{o}", f"_est_{o}")
-    return out
+    return df.groupBy(*group).agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(c, LOG_ENTRIES)).alias(o) for o, c in columns.items()], *extra_aggs)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_SECONDS = 300
+DEFAULT_CHUNK_SECONDS = 10
 
 
 def _chunk(time_col: str, chunk_seconds: int):

@@ -8,7 +8,7 @@ the text fields of the line, compared exactly.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,14 +28,12 @@ _MINUTE_MICROS = 60_000_000
 
 
 def decoded_clicks(log: DataFrame) -> DataFrame:
-    """Distinct valid records with their arrival micro-batch, materialized once.
+    """Distinct valid records with their arrival micro-batch.
 
-    Bans are derived from the clicks and then applied to the same clicks, so
-    the plan would otherwise read, de-duplicate and decode the log three
-    times. A reliable checkpoint (to the session's shared checkpoint folder)
-    stores the compact decoded table once and cuts the lineage.
+    Bans are derived from the clicks and then applied to the same clicks. Both
+    read the same exchange of distinct records, which Spark runs once.
     """
-    return decode(distinct_records(log)).withColumn("batch", arrival_batch()).checkpoint()
+    return decode(distinct_records(log)).withColumn("batch", arrival_batch())
 
 
 def blacklist(log: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -110,8 +108,8 @@ def minute_counts(accepted: DataFrame) -> DataFrame:
 
 def _as_of_col(accepted: DataFrame, column: str, as_of: datetime | None) -> Column:
     if as_of is not None:
-        epoch = datetime(1970, 1, 1, tzinfo=as_of.tzinfo)
-        micros = int((as_of - epoch).total_seconds() * 1_000_000)
+        utc = as_of.replace(tzinfo=timezone.utc) if as_of.tzinfo is None else as_of
+        micros = (utc - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
         return F.timestamp_micros(F.lit(micros))
     return accepted.select(F.max(column)).scalar()
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.actions import CLICK, ORDER, PAY, action_kind, category_tokens, is_click
 from mallpulse.functions.timeparts import utc_day
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.topk import top_n, top_n_per_group
 from mallpulse.sources.tables import read_table
 
@@ -61,7 +60,7 @@ def category_top10_by_area(actions: DataFrame, cities: DataFrame, n: int = 10) -
     through the small city table, so the join sees pre-aggregated rows.
     """
     per_city = category_action_counts(actions, ("city_id",))
-    areas = broadcast_if_small(cities.select("city_id", "area"))
+    areas = cities.select("city_id", "area")
     counts = per_city.join(areas, "city_id").groupBy("area", "category_id").agg(
         F.sum("click_count").cast("bigint").alias("click_count"),
         F.sum("order_count").cast("bigint").alias("order_count"),
@@ -104,7 +103,7 @@ def area_top3_categories(actions: DataFrame, cities: DataFrame, n: int = 3) -> D
     clicks = actions.filter(is_click()).select(
         "city_id", F.col("click_category_id").cast("string").alias("category_id"))
     per_city = clicks.groupBy("city_id", "category_id").agg(F.count(F.lit(1)).alias("n"))
-    with_area = per_city.join(broadcast_if_small(cities.select("city_id", "area")), "city_id")
+    with_area = per_city.join(cities.select("city_id", "area"), "city_id")
     counts = with_area.groupBy("area", "category_id").agg(F.sum("n").alias("click_count"))
     ranked = top_n_per_group(counts, ["area"], [F.col("click_count").desc()], n, ties=True)
     return ranked.select("area", "category_id", "click_count", F.col("rank").cast("int"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mallpulse.functions.actions import is_product_click
 from mallpulse.functions.timeparts import utc_day_text
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.session import run_dir
 from mallpulse.sinks.tables import replace_partitions
 from mallpulse.sources.tables import USER_VISIT_ACTION, read_table
@@ -34,7 +33,7 @@ def ingest_actions(actions: DataFrame, out_path: str) -> dict[str, int]:
     """
     spark = actions.sparkSession
     cleaned = clean_actions(actions)
-    replace_partitions(cleaned, out_path, ["date"])
+    replace_partitions(cleaned.hint("rebalance", F.col("date")), out_path, ["date"])
     written = spark.read.schema(_INGESTED_SCHEMA).parquet(out_path)
     dates = [r["date"] for r in actions.select("date").distinct().collect()]
     stats = {"input_rows": actions.count(),
@@ -62,7 +61,7 @@ def action_log_quality(actions: DataFrame, cities: DataFrame, products: DataFram
         F.coalesce(F.col("date") != utc_day_text("action_time"), F.lit(False)).alias("late"))
     per_key = flagged.groupBy("date", "city_id", "product_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("late").alias("late"))
-    known_city = broadcast_if_small(cities.select("city_id", F.lit(True).alias("_city")))
+    known_city = cities.select("city_id", F.lit(True).alias("_city"))
     known_product = products.select("product_id", F.lit(True).alias("_product"))
     checked = (per_key.join(known_city, "city_id", "left").join(known_product, "product_id", "left"))
     sums = checked.groupBy("date").agg(

@@ -8,6 +8,8 @@ replaces its table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,10 @@ from mallpulse.plans.tasks import (category_top10_for_task, page_conversion_for_
                                    task_filtered_actions)
 from mallpulse.plans.categories import category_top_sessions
 from mallpulse.session import run_dir
-from mallpulse.sinks.tables import replace_partitions, replace_table
+from mallpulse.sinks.tables import replace_partition, replace_table
 from mallpulse.sources.tables import read_table
 from mallpulse.sources.tasks import default_task_id, load_task
 
-REPORTS = ("category_top10", "category_top10_session_count", "page_conversion_rate", "area_click_top10")
-
 
 def run_offline_reports(spark: SparkSession, base_dir: str, out_dir: str, task_id: str | None = None) -> DataFrame:
     """Compute and store the four reports for ``task_id``; return rows written per report."""
@@ -31,29 +31,24 @@ def run_offline_reports(spark: SparkSession, base_dir: str, out_dir: str, task_i
                                     read_table(spark, base_dir, "user_info"), cond)
     out = out_dir.rstrip("/")
 
-    top = category_top10_for_task(actions, cond)
-    replace_partitions(top, f"{out}/category_top10", ["task_id"])
-    stored_top = spark.read.parquet(f"{out}/category_top10").filter(F.col("task_id") == cond.task_id)
-    sessions = category_top_sessions(actions, stored_top.select("category_id"))
-    replace_partitions(sessions.select(F.lit(cond.task_id).alias("task_id"), *sessions.columns),
-                       f"{out}/category_top10_session_count", ["task_id"])
-    replace_partitions(page_conversion_for_task(actions, cond), f"{out}/page_conversion_rate", ["task_id"])
-    replace_table(area_top_products(read_table(spark, base_dir, "user_visit_action"),
-                                    read_table(spark, base_dir, "city_info"),
-                                    read_table(spark, base_dir, "product_info")),
-                  f"{out}/area_click_top10")
-
-    parts = []
-    for name in REPORTS:
-        df = spark.read.parquet(f"{out}/{name}")
-        if "task_id" in df.columns:
-            df = df.filter(F.col("task_id") == cond.task_id)
-        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(name).alias("report"), F.lit(cond.task_id).alias("task_id"), "rows"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    def keep(report: DataFrame, name: str) -> DataFrame:
+        return replace_partition(report, f"{out}/{name}", "task_id", cond.task_id)
+
+    top = keep(category_top10_for_task(actions, cond), "category_top10")
+    sessions = category_top_sessions(actions, top.select("category_id"))
+    stored = {
+        "category_top10": top,
+        "category_top10_session_count": keep(sessions.select(F.lit(cond.task_id).alias("task_id"), *sessions.columns),
+                                             "category_top10_session_count"),
+        "page_conversion_rate": keep(page_conversion_for_task(actions, cond), "page_conversion_rate"),
+    }
+    products = area_top_products(read_table(spark, base_dir, "user_visit_action"), read_table(spark, base_dir, "city_info"),
+                                 read_table(spark, base_dir, "product_info"))
+    replace_table(products, f"{out}/area_click_top10")
+    stored["area_click_top10"] = spark.read.schema(products.schema).parquet(f"{out}/area_click_top10")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), F.lit(cond.task_id).alias("task_id"), "rows")
+              for name, df in stored.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def run_offline_report_run(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.functions.actions import ORDER, PAY, action_kind, id_tokens, is_product_click
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.shares import share_remark
 from mallpulse.operators.topk import rank_all, top_n, top_n_per_group
 from mallpulse.sources.tables import read_table
@@ -24,7 +23,7 @@ def area_product_city_counts(actions: DataFrame, cities: DataFrame, products: Da
     clicks = actions.filter(is_product_click()).select("city_id", "click_product_id")
     per_id = clicks.groupBy("city_id", "click_product_id").agg(F.count(F.lit(1)).alias("n"))
     named = (per_id
-             .join(broadcast_if_small(cities.select("city_id", "city_name", "area")), "city_id")
+             .join(cities.select("city_id", "city_name", "area"), "city_id")
              .join(products.select(F.col("product_id").alias("click_product_id"), "product_name"),
                    "click_product_id"))
     return named.groupBy("area", "product_name", "city_name").agg(F.sum("n").alias("click_count"))
@@ -86,7 +85,7 @@ def click_actions_enriched(actions: DataFrame, cities: DataFrame, products: Data
     clicks = actions.filter(is_product_click()).select(
         "action_id", "session_id", "user_id", "action_time", "click_category_id", "click_product_id", "city_id")
     out = (clicks
-           .join(broadcast_if_small(cities.select("city_id", "city_name", "area")), "city_id", "left")
+           .join(cities.select("city_id", "city_name", "area"), "city_id", "left")
            .join(products.select(F.col("product_id").alias("click_product_id"), "product_name"),
                  "click_product_id", "left"))
     return out.select("action_id", "session_id", "user_id", "action_time", "click_category_id",

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from mallpulse.functions.actions import CLICK, ORDER, PAY, SEARCH, action_kind, is_click, unique_actions
 from mallpulse.functions.timeparts import utc_day
 from mallpulse.operators.distinct import distinct_counts
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.operators.session_order import with_next
 from mallpulse.operators.topk import top_n
 from mallpulse.sources.tables import read_table
@@ -21,7 +20,9 @@ from mallpulse.sources.tables import read_table
 
 def normalized_keyword(col: str = "search_keyword"):
     """Keyword trimmed of outer white space and lower-cased; null when empty."""
-    k = F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
+    trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
+    # These two letters have a lower case of their own that does not depend on their neighbours.
+    k = F.lower(F.translate(trimmed, "\u0130\u03a3", "i\u03c3"))
     return F.when(k != "", k)
 
 
@@ -76,7 +77,7 @@ def city_daily_active_users(actions: DataFrame, cities: DataFrame) -> DataFrame:
     counts = rows.groupBy("city_id", "day").agg(
         F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("action_id").alias("actions"))
-    named = counts.join(broadcast_if_small(cities.select("city_id", "city_name", "area")), "city_id", "left")
+    named = counts.join(cities.select("city_id", "city_name", "area"), "city_id", "left")
     return named.select("city_id", "day", "city_name", "area", "users", "sessions", "actions")
 
 

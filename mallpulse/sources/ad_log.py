@@ -24,11 +24,11 @@ _MAX_MILLIS = 9_223_372_036_854_775
 
 
 def _fields(value: Column) -> Column:
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def _millis(first: Column) -> Column:
-    return F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("bigint"))
+    return F.when(first.rlike(r"\A[+-]?[0-9]+\z"), first.try_cast("bigint"))
 
 
 def with_line_fields(records: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def with_line_fields(records: DataFrame) -> DataFrame:
     f = _fields(F.col("value"))
     ms = _millis(F.get(f, 0))
     reason = (F.when(F.col("value").isNull() | (F.size(f) < 5) | (F.col("value") == ""), F.lit("short"))
-              .when(ms.isNull() | (F.abs(ms) > _MAX_MILLIS), F.lit("bad_time")))
+              .when(ms.isNull() | ~ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.lit("bad_time")))
     return records.withColumn("_f", f).withColumn("reason", reason)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
                   extra: dict[str, str] | None = None) -> dict[str, str]:
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets, "failOnDataLoss": "true"}
     opts.update(extra or {})
     return opts
 

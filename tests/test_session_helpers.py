@@ -1,9 +1,9 @@
-"""Session sizing and the checked broadcast."""
+"""Session sizing and the options of the outside connectors."""
 
 from __future__ import annotations
 
-from mallpulse.operators.joins import broadcast_if_small
 from mallpulse.session import scale_conf
+from mallpulse.sources.kafka import kafka_options
 
 
 def test_scale_conf_sizes_partitions_from_input():
@@ -12,12 +12,6 @@ def test_scale_conf_sizes_partitions_from_input():
     assert scale_conf(1 << 20, 16)["spark.sql.shuffle.partitions"] == "32"
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=100), "id")
-    joined_big = spark.range(100).join(broadcast_if_small(big, max_rows=100), "id")
-    assert "ResolvedHint" in joined_small._jdf.queryExecution().analyzed().toString() or \
-        "broadcast" in joined_small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in joined_big._jdf.queryExecution().logical().toString().lower()
-    assert joined_small.count() == 10 and joined_big.count() == 100
+def test_topic_reader_fails_rather_than_skip_lost_offsets():
+    options = kafka_options("broker:9092", "clicks", extra={"maxOffsetsPerTrigger": "5"})
+    assert options["failOnDataLoss"] == "true" and options["subscribe"] == "clicks" and options["maxOffsetsPerTrigger"] == "5"
