@@ -41,7 +41,7 @@ class TokenIds:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._parts = WordCache(self._encode, 300_000)
+        self._parts = WordCache(self._encode)
         self._odd = re.compile(r"[^!-~\w] ")
         self._cut = re.compile(r"(?<=[!-~\w])(?= )")
 

@@ -19,8 +19,8 @@ from mallpulse.sources.tables import table_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# Entries that a per-process word cache holds before it starts afresh.
-CACHE_WORDS = 1_000_000
+# Entries that a per-process cache holds before it starts afresh; about 20 MB.
+CACHE_ENTRIES = 1 << 17
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
@@ -43,7 +43,7 @@ def word_count(text: str | Column) -> Column:
 class WordCache(dict):
     """Remembers ``make(word)`` for each word it is asked for, up to a bound."""
 
-    def __init__(self, make: Callable[[bytes], object], limit: int = CACHE_WORDS):
+    def __init__(self, make: Callable[[bytes], object], limit: int = CACHE_ENTRIES):
         super().__init__()
         self._make, self._limit = make, limit
 
@@ -54,7 +54,7 @@ class WordCache(dict):
         return made
 
 
-_hashes = WordCache(xxhash.xxh64_intdigest)
+_hashes = WordCache(xxhash.xxh64_intdigest, 1_000_000)
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
