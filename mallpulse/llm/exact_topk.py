@@ -53,28 +53,31 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((a ** 2).sum(1)[:, None] + (b ** 2).sum(1) - 2 * a @ b.T, 0))
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact inner products; those beyond 64 bits wrap around."""
-    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(query).max(initial=0)) * len(query)
-    return (vectors.astype(float) @ query.astype(float)).astype(np.int64) if largest < 2.0 ** 53 else vectors @ query
+def _exact_in_floats(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether all inner products of two tables' rows are whole numbers that doubles hold exactly."""
+    return float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1] < 2.0 ** 53
 
 
-def best_products(ids: np.ndarray, vectors: np.ndarray, far: np.ndarray, query_id: int, query: np.ndarray, query_far: np.ndarray,
-                  least: float, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and products of the ``top`` best candidates with at least ``least``, by product and then id."""
-    squares = (vectors.astype(float) ** 2).sum(1) + (query.astype(float) ** 2).sum()
-    bound = (squares * (1 + SLACK) - np.abs(far - query_far).max(1, initial=0) ** 2) / 2
+def best_products(ids: np.ndarray, vectors: np.ndarray, squares: np.ndarray, far: np.ndarray, query_id: int, query: np.ndarray,
+                  query_far: np.ndarray, least: float, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and products of the ``top`` best candidates with at least ``least``, by product and then id.
+
+    ``squares`` are the candidates' squared lengths. Whole numbers as doubles
+    multiply faster; products of 64-bit integers wrap around beyond 64 bits.
+    """
+    own = float((query.astype(float) ** 2).sum())
+    bound = ((squares + own) * (1 + SLACK) - np.abs(far - query_far).max(1, initial=0) ** 2) / 2
     order = np.flatnonzero((bound >= least) & (ids != query_id))
     order = order[np.argsort(-bound[order])]
-    found, done, step = np.empty(0, dtype=np.int64), 0, 4 * top
+    found, done, step = np.empty(0, dtype=vectors.dtype), 0, 4 * top
     while done < len(order) and bound[order[done]] >= least:
-        found = np.append(found, _products(vectors[order[done:done + step]], query))
+        found = np.append(found, vectors[order[done:done + step]] @ query)
         done, step = done + step, step * 2
         if len(found) >= top:
             least = max(least, float(np.partition(found, -top)[-top]))
     good = np.flatnonzero(found >= least)
     good = good[np.lexsort((ids[order[good]], -found[good]))][:top]
-    return ids[order[good]], found[good]
+    return ids[order[good]], found[good].astype(np.int64)
 
 
 class PivotTable:
@@ -126,8 +129,12 @@ class PivotTable:
             rows: list[list[np.ndarray]] = [[np.empty(0, dtype=np.int64)] for _ in range(3)]
             if len(asked) and len(table):
                 ids, v, far = table["id"].to_numpy(), _matrix(table["v"], len(table)), _matrix(table["far"], len(table))
-                for q, qv, qfar, least in zip(asked["id"].to_numpy(), _matrix(asked["v"], len(asked)), _matrix(asked["far"], len(asked)), asked["least"].to_numpy()):
-                    near, score = best_products(ids, v, far, q, qv, qfar, least, top)
+                asked_v = _matrix(asked["v"], len(asked))
+                squares = (v.astype(float) ** 2).sum(1)
+                if _exact_in_floats(v, asked_v):
+                    v, asked_v = v.astype(float), asked_v.astype(float)
+                for q, qv, qfar, least in zip(asked["id"].to_numpy(), asked_v, _matrix(asked["far"], len(asked)), asked["least"].to_numpy()):
+                    near, score = best_products(ids, v, squares, far, q, qv, qfar, least, top)
                     for column, values in zip(rows, (np.full(len(near), q), near, score)):
                         column.append(values)
             return pa.table({n: np.concatenate(c) for n, c in zip(("query_id", "id", "score"), rows)})
