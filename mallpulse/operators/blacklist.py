@@ -10,28 +10,35 @@ accepted, so the ban batch is the first batch in which any of their
 (user, day, ad, batch) counts and a running sum over batches, not a replay
 of the stream. ``prior_counts`` and ``prior_bans`` carry state from earlier
 micro-batches when this runs inside a stream.
+
+With ``ban_key=DAILY_BANS`` a ban covers one user on one event day only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 100
 COUNT_KEY = ["user_id", "day", "ad_id"]
+LASTING_BANS = ("user_id",)
+DAILY_BANS = ("user_id", "day")
 
 
 def ban_batches(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-                prior_counts: DataFrame | None = None, prior_bans: DataFrame | None = None) -> DataFrame:
-    """New bans: (user_id, banned_batch) for users who reach the threshold in ``clicks``.
+                prior_counts: DataFrame | None = None, prior_bans: DataFrame | None = None,
+                ban_key: Sequence[str] = LASTING_BANS) -> DataFrame:
+    """New bans: ``ban_key`` and banned_batch for users who reach the threshold in ``clicks``.
 
     ``clicks`` has user_id, day, ad_id and batch. ``prior_counts`` holds
     accepted (user_id, day, ad_id, click_count) from before these clicks;
-    users in ``prior_bans`` (user_id, banned_batch) are not banned again.
+    what ``prior_bans`` (``ban_key``, banned_batch) covers is not banned again.
     """
     per_batch = clicks.groupBy(*COUNT_KEY, "batch").agg(F.count(F.lit(1)).alias("n"))
     if prior_bans is not None:
-        per_batch = per_batch.join(prior_bans.select("user_id"), "user_id", "left_anti")
+        per_batch = per_batch.join(prior_bans.select(*ban_key), list(ban_key), "left_anti")
     totals = per_batch.groupBy(*COUNT_KEY).agg(F.sum("n").alias("new"))
     if prior_counts is not None:
         totals = totals.join(prior_counts.select(*COUNT_KEY, F.col("click_count").alias("before")),
@@ -44,18 +51,22 @@ def ban_batches(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     w = Window.partitionBy(*COUNT_KEY).orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
     running = candidates.withColumn("cum", F.col("before") + F.sum("n").over(w))
     crossing = running.filter(F.col("cum") >= threshold)
-    return crossing.groupBy("user_id").agg(F.min("batch").alias("banned_batch"))
+    return crossing.groupBy(*ban_key).agg(F.min("batch").alias("banned_batch"))
+
+
+def _split(clicks: DataFrame, bans: DataFrame, ban_key: Sequence[str], how: str) -> DataFrame:
+    b = bans.select(*[F.col(k).alias(f"_{k}") for k in ban_key], F.col("banned_batch").alias("_b"))
+    cond = F.col("_b") < F.col("batch")
+    for k in ban_key:
+        cond &= F.col(k) == F.col(f"_{k}")
+    return clicks.join(b, cond, how)
 
 
-def gate(clicks: DataFrame, bans: DataFrame) -> DataFrame:
-    """Drop clicks of users banned in a batch before the click's own batch."""
-    b = bans.select(F.col("user_id").alias("_u"), F.col("banned_batch").alias("_b"))
-    cond = (F.col("user_id") == F.col("_u")) & (F.col("_b") < F.col("batch"))
-    return clicks.join(b, cond, "left_anti")
+def gate(clicks: DataFrame, bans: DataFrame, ban_key: Sequence[str] = LASTING_BANS) -> DataFrame:
+    """Drop clicks that a ban from a batch before the click's own covers."""
+    return _split(clicks, bans, ban_key, "left_anti")
 
 
-def blocked(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+def blocked(clicks: DataFrame, bans: DataFrame, ban_key: Sequence[str] = LASTING_BANS) -> DataFrame:
     """Clicks the gate drops."""
-    b = bans.select(F.col("user_id").alias("_u"), F.col("banned_batch").alias("_b"))
-    cond = (F.col("user_id") == F.col("_u")) & (F.col("_b") < F.col("batch"))
-    return clicks.join(b, cond, "left_semi")
+    return _split(clicks, bans, ban_key, "left_semi")

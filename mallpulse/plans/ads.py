@@ -214,7 +214,7 @@ _DECODED_SQL = """
            f[4] AS user_id, f[5] AS ad_id, floor(epoch_ms(arrival_time) / 3000) AS batch
     FROM checked WHERE reason IS NULL)"""
 
-_ACCEPTED_SQL = _DECODED_SQL + """,
+ACCEPTED_CTES = _DECODED_SQL + """,
   per_batch AS (SELECT user_id, day, ad_id, batch, count(*) AS n FROM decoded GROUP BY ALL),
   running AS (SELECT *, sum(n) OVER (PARTITION BY user_id, day, ad_id ORDER BY batch) AS cum FROM per_batch),
   bans AS (SELECT user_id, min(batch) AS banned_batch FROM running WHERE cum >= 100 GROUP BY 1),
@@ -233,29 +233,38 @@ SELECT kafka_partition, kafka_offset, arrival_time, value, reason FROM checked W
 """
 
 AD_BLACKLIST_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT user_id, CAST(banned_batch AS BIGINT) AS banned_batch,
        make_timestamp(CAST(banned_batch AS BIGINT) * 3000000) AS banned_at FROM bans
 """
 
+AD_BLACKLIST_DAILY_RESET_SQL = f"""
+WITH {ACCEPTED_CTES},
+  day_bans AS (SELECT user_id, day, min(batch) AS banned_batch FROM running WHERE cum >= 100 GROUP BY ALL)
+SELECT user_id, day, CAST(banned_batch AS BIGINT) AS banned_batch,
+       make_timestamp(CAST(banned_batch AS BIGINT) * 3000000) AS banned_at,
+       count(*) FILTER (WHERE batch <= banned_batch) AS accepted, count(*) FILTER (WHERE batch > banned_batch) AS dropped
+FROM decoded JOIN day_bans USING (user_id, day) GROUP BY ALL
+"""
+
 AD_ACCEPTED_CLICKS_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT kafka_partition, kafka_offset, arrival_time, ts, day, area, city, user_id, ad_id,
        CAST(batch AS BIGINT) AS batch FROM accepted
 """
 
 AD_USER_DAY_COUNTS_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT user_id, day, ad_id, count(*) AS click_count FROM accepted GROUP BY ALL
 """
 
 AD_DAILY_AREA_CITY_COUNTS_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT * FROM daily
 """
 
 AD_DAILY_COUNTS_KV_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT CAST(day AS VARCHAR) || ':' || area || ':' || city || ':' || ad_id AS field, click_count FROM daily
 """
 
@@ -265,17 +274,17 @@ _TOTALS_SQL = """
                             AS INTEGER) AS rank FROM totals)"""
 
 AD_AREA_DAY_TOTALS_SQL = f"""
-WITH {_ACCEPTED_SQL}, {_TOTALS_SQL}
+WITH {ACCEPTED_CTES}, {_TOTALS_SQL}
 SELECT day, area, ad_id, CAST(click_count AS BIGINT) AS click_count, rank FROM ranked
 """
 
 AD_DAILY_AREA_TOP3_ROWS_SQL = f"""
-WITH {_ACCEPTED_SQL}, {_TOTALS_SQL}
+WITH {ACCEPTED_CTES}, {_TOTALS_SQL}
 SELECT day, area, ad_id, CAST(click_count AS BIGINT) AS click_count, rank FROM ranked WHERE rank <= 3
 """
 
 AD_DAILY_AREA_TOP3_SQL = f"""
-WITH {_ACCEPTED_SQL}, {_TOTALS_SQL}
+WITH {ACCEPTED_CTES}, {_TOTALS_SQL}
 SELECT day, area,
        '[' || string_agg('{{' || to_json(ad_id) || ':' || CAST(click_count AS BIGINT) || '}}', ',' ORDER BY rank)
        || ']' AS top_ads_json
@@ -287,12 +296,12 @@ _MINUTES_SQL = """
                      count(*) AS click_count FROM accepted GROUP BY ALL)"""
 
 AD_MINUTE_COUNTS_SQL = f"""
-WITH {_ACCEPTED_SQL}, {_MINUTES_SQL}
+WITH {ACCEPTED_CTES}, {_MINUTES_SQL}
 SELECT ad_id, minute, label, click_count FROM minutes
 """
 
 AD_LAST_HOUR_TREND_SQL = f"""
-WITH {_ACCEPTED_SQL}, {_MINUTES_SQL},
+WITH {ACCEPTED_CTES}, {_MINUTES_SQL},
   edge AS (SELECT time_bucket(INTERVAL 1 MINUTE, max(ts)) AS m FROM accepted)
 SELECT ad_id, '[' || string_agg('{{"' || label || '":' || click_count || '}}', ',' ORDER BY minute) || ']'
        AS minute_counts_json
@@ -301,7 +310,7 @@ GROUP BY ad_id
 """
 
 AD_LAST_HOUR_BY_ARRIVAL_SQL = f"""
-WITH {_ACCEPTED_SQL},
+WITH {ACCEPTED_CTES},
   edge AS (SELECT max(arrival_time) AS t FROM accepted),
   inside AS (SELECT a.* FROM accepted a, edge WHERE a.arrival_time > edge.t - INTERVAL 60 MINUTE
              AND a.arrival_time <= edge.t),
@@ -313,7 +322,7 @@ FROM labels GROUP BY ad_id
 """
 
 AD_HOURLY_AREA_COUNTS_SQL = f"""
-WITH {_ACCEPTED_SQL}
+WITH {ACCEPTED_CTES}
 SELECT area, time_bucket(INTERVAL 1 HOUR, ts) AS hour, count(*) AS clicks, count(DISTINCT ad_id) AS ads,
        count(DISTINCT user_id) AS users
 FROM accepted GROUP BY ALL
@@ -328,7 +337,7 @@ def _pct1_sql(n: str, d: str) -> str:
 
 
 AD_AREA_CITY_SHARES_SQL = f"""
-WITH {_ACCEPTED_SQL},
+WITH {ACCEPTED_CTES},
   ranked AS (SELECT *, row_number() OVER (PARTITION BY day, area, ad_id ORDER BY click_count DESC, city) AS r,
                     sum(click_count) OVER (PARTITION BY day, area, ad_id) AS total FROM daily),
   groups AS (SELECT day, area, ad_id, max(total) AS total,
@@ -341,7 +350,7 @@ FROM groups
 """
 
 AD_BLOCKED_CLICKS_SQL = f"""
-WITH {_ACCEPTED_SQL},
+WITH {ACCEPTED_CTES},
   per_user AS (
     SELECT b.user_id, b.banned_batch,
            count(*) FILTER (WHERE d.batch <= b.banned_batch) AS accepted,
@@ -354,7 +363,7 @@ FROM per_user
 """
 
 AD_DAILY_COUNTS_WATERMARKED_SQL = f"""
-WITH {_ACCEPTED_SQL},
+WITH {ACCEPTED_CTES},
   batch_max AS (SELECT batch, max(ts) AS max_ts FROM accepted GROUP BY 1),
   marks AS (SELECT batch, max(max_ts) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                    AS prior_max FROM batch_max),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mallpulse.plans import ads, categories, ingest, pages, products, sessions, tasks
+from mallpulse.plans import ads, categories, customers, ingest, pages, products, sessions, tasks
 from mallpulse.streaming import jobs
 from tests.oracle import assert_same, duck
 
@@ -23,6 +23,8 @@ CASES = [
     (tasks, "page_conversion_for_task"),
     (sessions, "session_summary"), (sessions, "city_daily_active_users"), (sessions, "user_daily_activity"),
     (sessions, "keyword_top10"), (sessions, "search_then_click_rate"),
+    (customers, "user_retention_cohorts"), (customers, "product_purchase_funnel"),
+    (customers, "products_ordered_together"), (customers, "ad_order_attribution"),
     (ingest, "visit_action_ingest"), (ingest, "action_log_quality"),
     (ads, "ad_blacklist"), (ads, "ad_accepted_clicks"), (ads, "ad_user_day_counts"),
     (ads, "ad_daily_area_city_counts"), (ads, "ad_daily_counts_kv"), (ads, "ad_area_day_totals"),
@@ -34,6 +36,7 @@ CASES = [
 
 STREAM_CASES = [
     ("ad_log_decode", jobs.AD_LOG_DECODE_STREAM_SQL), ("ad_log_rejects", jobs.AD_LOG_REJECTS_STREAM_SQL),
+    ("ad_blacklist_daily_reset", ads.AD_BLACKLIST_DAILY_RESET_SQL),
     ("visit_action_stream_ingest", jobs.VISIT_ACTION_STREAM_INGEST_SQL),
     ("category_counts_stream", jobs.CATEGORY_COUNTS_STREAM_SQL),
     ("category_top10_stream", jobs.CATEGORY_TOP10_STREAM_SQL),
