@@ -9,7 +9,9 @@ join on their length and their rank within it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_left, insort
 
 import numpy as np
@@ -18,43 +20,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.ordering import with_running_total
-from mallpulse.llm.words import WordCache, read_corpus
+from mallpulse.llm.words import read_corpus
 
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+# Where a byte-level tokenizer cuts a text before it merges bytes.
+TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space too long for the faster library's pattern search.
+LONG_BLANK = re.compile(r"\s{1000}")
+
+
+def byte_ranks(path: str) -> dict[bytes, int]:
+    """The vocabulary of a byte-level tokenizer file: the bytes of each token, and its id.
+
+    The file writes bytes that are visible Latin-1 characters as themselves
+    and the others, in order, as the characters from 256 on.
+    """
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    value = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(map(value.__getitem__, token)): number for token, number in vocabulary.items()}
+
+
 class TokenIds:
-    """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE tokenizer.
+    """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE tokenizer file.
 
-    Such a tokenizer never joins a blank to the character before it, so texts
-    are cut before blanks and the ids of each part are remembered. A blank
-    after anything but a letter, digit or visible ASCII sign could belong to
-    a longer run of white space; parts are not cut there.
+    ``tiktoken`` gives the same ids as ``tokenizers`` in a third of the time,
+    but fails on very long white space; texts with such go to ``tokenizers``.
     """
 
     def __init__(self, path: str):
-        import re
-
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._parts = WordCache(self._encode)
-        self._odd = re.compile(r"[^!-~\w] ")
-        self._cut = re.compile(r"(?<=[!-~\w])(?= )")
-
-    def _encode(self, part: str) -> bytes:
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=TOKEN_PATTERN, mergeable_ranks=byte_ranks(path), special_tokens={})
+        self._steady = Tokenizer.from_file(path)
+        self._steady.encode_special_tokens = True
 
     def __call__(self, text: str) -> bytes:
-        if self._odd.search(text) or text.startswith(" "):
-            parts = self._cut.split(text)
+        if LONG_BLANK.search(text):
+            ids = self._steady.encode(text, add_special_tokens=False).ids
         else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + p for p in rest]]
-        return b"".join(map(self._parts.__getitem__, parts))
+            ids = self._fast.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
 
 _loaded: dict[str, TokenIds] = {}

@@ -30,6 +30,11 @@ def test_ids_equal_the_tokenizers(text):
     assert np.frombuffer(packing.token_ids(PATH)(text), dtype="<u4").tolist() == plain_ids(text)
 
 
+def test_ids_of_very_long_runs():
+    for text in (" " * 300_000 + "x", "a\n" + "\n" * 300_000, "é" * 50_000, "!" * 50_000, "<|endoftext|> x"):
+        assert np.frombuffer(packing.token_ids(PATH)(text), dtype="<u4").tolist() == plain_ids(text)
+
+
 def plain_best_fit(histogram: dict[int, int], top: int) -> int:
     room: list[int] = []
     for length in sorted((k for k, v in histogram.items() for _ in range(v)), reverse=True):
