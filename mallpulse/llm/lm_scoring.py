@@ -45,21 +45,27 @@ class Counts:
         self.counts = np.zeros((3, SLOTS)) if counts is None else counts
         self.total = self.counts[0].sum()
 
-    def losses(self, own: tuple[np.ndarray, ...], held: bool) -> np.ndarray:
-        """Loss of each token in nats; with ``held``, the text's own counts are taken out first."""
+    def losses(self, own: tuple[np.ndarray, ...], repeats: list[np.ndarray] | None) -> np.ndarray:
+        """Loss of each token in nats; ``repeats``, the text's own counts of these slots, are taken out first."""
         word, before, pair = own
         seen = [self.counts[0][word], self.counts[1][before], self.counts[2][pair]]
         total = self.total
-        if held:
-            for i, slots in enumerate(own):
-                _, at, n = np.unique(slots, return_inverse=True, return_counts=True)
-                seen[i] = np.maximum(seen[i] - n[at], 0)
+        if repeats:
+            seen = [np.maximum(s - n, 0) for s, n in zip(seen, repeats)]
             total -= len(word)
         alone = (seen[0] + SMOOTHING) / (total + SMOOTHING * SLOTS)
         after = np.minimum(seen[2] / np.maximum(seen[1], 1), 1)
         return -np.log(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
 
 
+def own_counts(slots: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    """How often each slot occurs in ``slots``; ``zeros`` has a place for every slot, and is all zero again afterwards."""
+    np.add.at(zeros, slots, 1)
+    found = zeros[slots]
+    zeros[slots] = 0
+    return found
+
+
 def count_slots(docs: DataFrame) -> DataFrame:
     """Slot counts over all of ``docs`` (``text`` binary, ``wanted`` boolean): ``slot``, ``everything``, ``target``.
 
@@ -104,14 +110,15 @@ def scored_documents(docs: DataFrame, wanted: DataFrame, id_col: str = "doc_id",
 
     def score(batches):
         everything, target = map(Counts, shared.value)
+        zeros = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             losses: list[list] = [[], [], []]
             for text, held in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 own = token_slots(text)
-                n = len(own[0])
+                n, repeats = len(own[0]), [own_counts(slots, zeros) for slots in own]
                 losses[0].append(n)
-                losses[1].append(float(target.losses(own, held).mean()) if n else None)
-                losses[2].append(float(everything.losses(own, True).mean()) if n else None)
+                losses[1].append(float(target.losses(own, repeats if held else None).mean()) if n else None)
+                losses[2].append(float(everything.losses(own, repeats).mean()) if n else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(x, f.type) for x, f in zip(losses, list(schema)[1:])]], schema=schema)
 
     return (marked.mapInArrow(score, "doc_id bigint, n_tokens bigint, target_loss double, background_loss double")
