@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mallpulse.plans import ads, categories, customers, ingest, pages, products, sessions, tasks
+from mallpulse.plans import ads, categories, customers, dashboard, ingest, pages, products, sessions, tasks
 from mallpulse.streaming import jobs
 from tests.oracle import assert_same, duck
 
@@ -25,6 +25,7 @@ CASES = [
     (sessions, "keyword_top10"), (sessions, "search_then_click_rate"),
     (customers, "user_retention_cohorts"), (customers, "product_purchase_funnel"),
     (customers, "products_ordered_together"), (customers, "ad_order_attribution"),
+    (dashboard, "site_daily_dashboard"),
     (ingest, "visit_action_ingest"), (ingest, "action_log_quality"),
     (ads, "ad_blacklist"), (ads, "ad_accepted_clicks"), (ads, "ad_user_day_counts"),
     (ads, "ad_daily_area_city_counts"), (ads, "ad_daily_counts_kv"), (ads, "ad_area_day_totals"),
