@@ -1,8 +1,10 @@
-"""Language-model scores: counts against plain ones, separation of held-out texts, odd rows."""
+"""Language-model scores: losses against those from plain counts, separation of held-out texts, odd rows."""
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -33,16 +35,39 @@ def test_held_out_documents_of_the_target_kind_score_lower(spark):
     assert score[1000] is None and score[1001] is None and score[None] is not None
 
 
-def test_counts_match_plain_counts(spark):
-    rows = [(t.encode(), i % 2 == 0) for i, t in enumerate(corpus()[:20])]
-    got = {r.slot: (r.everything, r.target) for r in lm_scoring.count_slots(spark.createDataFrame(rows, "text binary, wanted boolean").repartition(3)).collect()}
-    want = np.zeros((2, 3 * lm_scoring.SLOTS), dtype=int)
-    for text, wanted in rows:
-        for kind, slots in enumerate(lm_scoring.token_slots(text)):
-            for s in slots:
-                want[0, s + kind * lm_scoring.SLOTS] += 1
-                want[1, s + kind * lm_scoring.SLOTS] += wanted
-    assert got == {int(s): (want[0, s], want[1, s]) for s in np.flatnonzero(want[0])}
+def plain_scores(rows: list[tuple[int, str]], wanted: set[int]) -> dict[int, tuple[float, float]]:
+    """Target and background loss of each document, from plain counts of the other documents."""
+    tokens = {i: ["", *t.lower().split()] for i, t in rows}
+    grams = {i: Counter(t[1:]) + Counter(zip(t[:-1], t[1:])) + Counter((w,) for w in t[:-1]) for i, t in tokens.items()}
+    n_words = len({w for t in tokens.values() for w in t[1:]})
+    models = [sum((grams[i] for i in ids), Counter()) for ids in (wanted, tokens)]
+    sizes = [sum(len(tokens[i]) - 1 for i in ids) for ids in (wanted, tokens)]
+    found = {}
+    for i, t in tokens.items():
+        losses = []
+        for model, size, held in zip(models, sizes, (i in wanted, True)):
+            own, n = (grams[i], len(t) - 1) if held else (Counter(), 0)
+            seen = {g: model[g] - own[g] for g in grams[i]}
+            losses.append(-sum(math.log(lm_scoring.PAIR_WEIGHT * seen[a, b] / max(1, seen[a,]) + (1 - lm_scoring.PAIR_WEIGHT)
+                                        * (seen[b] + lm_scoring.SMOOTHING) / (size - n + lm_scoring.SMOOTHING * n_words))
+                               for a, b in zip(t[:-1], t[1:])) / (len(t) - 1))
+        found[i] = tuple(losses)
+    return found
+
+
+def test_losses_match_plain_counts_of_many_different_pairs(spark, monkeypatch):
+    # Made-up words, most of whose pairs occur once.
+    rng = random.Random(3)
+    rows = list(enumerate(corpus()[::6] + [" ".join(f"w{int(rng.paretovariate(0.3)) % 10**6}" for _ in range(15_000)) for _ in range(20)]))
+    wanted = {i for i, _ in rows if i % 3 == 0}
+    monkeypatch.setattr(lm_scoring, "RANGE_TOKENS", 3000)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: (r.target_loss, r.background_loss) for r in
+           lm_scoring.scored_documents(docs, spark.createDataFrame([(i,) for i in wanted], "doc_id bigint")).collect()}
+    want = plain_scores(rows, wanted)
+    assert got.keys() == want.keys()
+    for i in want:
+        np.testing.assert_allclose(got[i], want[i], rtol=1e-9)
 
 
 def test_empty_tables(spark):
