@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from math import comb
 
 from mallpulse.llm import line_dedup
 
@@ -25,7 +26,11 @@ def plain(rows, share, least):
         for line in (text or "").split("\n"):
             if line.strip():
                 seen[site, line.strip()].add(text)
-    bad = {k for k, v in seen.items() if len(v) >= least and len(v) > share * len(pages[k[0]])}
+
+    def enough(n, size):
+        return n >= least or n > 1 and sum(comb(size, k) * share ** k * (1 - share) ** (size - k) for k in range(n, size + 1)) <= 0.05
+
+    bad = {k for k, v in seen.items() if len(v) > share * len(pages[k[0]]) and enough(len(v), len(pages[k[0]]))}
     return [None if t is None else "\n".join(x for x in t.split("\n") if (s, x.strip()) not in bad) for _, t, s, *_ in rows]
 
 
@@ -39,6 +44,14 @@ def test_matches_plain_count(spark):
     assert ("one copied page\nwith two lines") in {t for _, t, _ in got}
 
 
+def test_small_sites_lose_lines_that_chance_does_not_explain(spark):
+    sizes = [(2, 2), (2, 4), (2, 7), (2, 8), (3, 10), (4, 20), (4, 50), (1, 1), (1, 3)]
+    rows = [(i, f"page {i}" + "\nmenu" * (i < n), f"{n} of {size}", 1, None) for n, size in sizes for i in range(size)]
+    out = line_dedup.deduplicated_lines(spark.createDataFrame(rows, SCHEMA)).where("text like '%menu'").select("source").distinct()
+    assert {r.source for r in out.collect()} == {"2 of 8", "4 of 50", "1 of 1", "1 of 3"}
+    assert sorted(plain(rows, 0.05, 5)) == sorted(r.text for r in line_dedup.deduplicated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_counts_lines(spark):
     rows = {r.doc.doc_id: (r.n_lines, r.n_removed) for r in line_dedup.without_boilerplate(spark.createDataFrame(corpus(), SCHEMA)).collect()}
     assert rows[0] == (5, 1) and rows[400] == (0, 0) and rows[401] == (1, 0) and rows[None] == (1, 1)
