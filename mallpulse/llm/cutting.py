@@ -13,10 +13,10 @@ cut at the capacity.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from mallpulse.llm.ordering import with_running_total
 from mallpulse.llm.packing import byte_ranks
-from mallpulse.llm.words import WordCache, read_corpus, stored
+from mallpulse.llm.words import read_corpus, stored
 
 CAPACITY = 4096
 END_ID = 2
@@ -37,45 +37,65 @@ NEAR = 0.0005
 # A sequence made from a pattern is padded by at most this share; with more to pad, its pieces join the stream.
 MOST_PADDING = 0.005
 
-# How the tokenizer splits a word, after putting it in lower case.
-WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Words whose characters have one normal form and one lower case, and that don't name a special token.
-PLAIN_WORD = regex.compile(r"(?!.*<\|)[\x21-\x7e\xa1-\u012f\u0131-\u024f]+")
+# Words whose characters have one normal form and one lower case, are told apart by Python's word characters, and
+# don't name a special token.
+PLAIN_WORD = re.compile("[\x21-\x3b=-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f]+")
+# How the tokenizer splits such a word, once it is in lower case.
+WORD_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\x01]|_)+")
 WORD_END = b"</w>"
 
+# Words whose ids a process remembers; about 50 MB.
+KNOWN_WORDS = 1 << 18
 
-class WordEncoder:
-    """Token ids of a word as little-endian 32-bit numbers, by a tokenizer file with word ends.
+
+class WordTokenizer:
+    """Token ids of texts as little-endian 32-bit numbers, by a tokenizer file with word ends.
 
     The tokenizer drops white space and never joins characters across it, so
-    the ids of a text are those of its words, one after another. ``tiktoken``
-    knows no word ends; a zero byte stands for them, which no plain word has.
-    Other words go to ``tokenizers``.
+    the ids of a text are those of its words, one after another. New words go
+    to ``tiktoken`` together. It knows no word ends: a zero byte stands for
+    them, and a one byte ends each whole word. Words that aren't plain go to
+    ``tokenizers``, several times slower.
     """
 
     def __init__(self, path: str):
         ranks = {token[:-len(WORD_END)] + b"\0" if token.endswith(WORD_END) else token: number
                  for token, number in byte_ranks(path).items()}
-        self._fast = tiktoken.Encoding("word_bpe", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self._fast = tiktoken.Encoding("word_bpe", pat_str=r"[^\x00\x01]+\x00|\x01", mergeable_ranks=ranks, special_tokens={})
         self._steady = Tokenizer.from_file(path)
+        self._last = ranks[b"\1"]
+        self._known: dict[bytes, bytes] = {}
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        plain = [t for t in texts if PLAIN_WORD.fullmatch(t)]
+        ids = np.array(self._fast.encode_ordinary(WORD_PARTS.sub("\\g<0>\0", "\1".join([*plain, ""]).lower())), dtype="<u4")
+        ends = np.flatnonzero(ids == self._last)
+        joined = ids.tobytes()
+        self._known.update(zip([t.encode() for t in plain], [
+            joined[4 * a:4 * b] for a, b in zip([0, *(ends + 1).tolist()], ends.tolist())]))
+        for word, text in zip(words, texts):
+            if word not in self._known:
+                self._known[word] = np.array(self._steady.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def __call__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if PLAIN_WORD.fullmatch(text):
-            ids = self._fast.encode_ordinary("\0".join([*WORD_PARTS.findall(text.lower()), ""]))
-        else:
-            ids = self._steady.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        words = [t.split() for t in texts]
+        distinct = set().union(*words)
+        new = distinct.difference(self._known)
+        if len(self._known) + len(new) > KNOWN_WORDS:
+            self._known, new = {}, distinct
+        self._learn(list(new))
+        return [b"".join(map(self._known.__getitem__, w)) for w in words]
 
 
-_encoders: dict[str, WordCache] = {}
+_tokenizers: dict[str, WordTokenizer] = {}
 
 
-def word_encoder(path: str) -> WordCache:
-    """The tokenizer of ``path``, loaded once for each process, with the ids of recent words."""
-    if path not in _encoders:
-        _encoders[path] = WordCache(WordEncoder(path))
-    return _encoders[path]
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of ``path``, loaded once for each process."""
+    if path not in _tokenizers:
+        _tokenizers[path] = WordTokenizer(path)
+    return _tokenizers[path]
 
 
 def tokenized(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY,
@@ -91,12 +111,13 @@ def tokenized(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", c
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def encode(batches):
-        ids_of = word_encoder(path).__getitem__
+        encode_texts = word_tokenizer(path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    ids = b"".join(map(ids_of, (text or b"").split())) + end
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(at, 500).columns)
+                for doc_id, ids in zip(doc_ids, encode_texts([t or b"" for t in texts])):
+                    ids += end
                     n = len(ids) // 4
                     rows += [(doc_id, a, min(capacity, n - a), n, ids[4 * a:4 * (a + capacity)]) for a in range(0, n, capacity)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)

@@ -54,12 +54,9 @@ class WordCache(dict):
         return made
 
 
-_hashes = WordCache(xxhash.xxh64_intdigest, 1_000_000)
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hash of each word."""
-    return np.fromiter(map(_hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

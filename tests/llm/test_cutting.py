@@ -24,8 +24,7 @@ def plain_ids(text: str | None) -> list[int]:
 
 
 def own_ids(text: str) -> list[int]:
-    encode = cutting.word_encoder(PATH)
-    return np.frombuffer(b"".join(encode[w] for w in text.encode().split()), dtype="<u4").tolist()
+    return np.frombuffer(cutting.word_tokenizer(PATH)([text.encode()])[0], dtype="<u4").tolist()
 
 
 @settings(max_examples=400, deadline=None)

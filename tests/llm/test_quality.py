@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
+import pytest
+
 from mallpulse.llm import quality
 from mallpulse.llm.words import read_corpus
 
@@ -37,6 +42,47 @@ def test_sites_move_the_posterior_and_sparse_ones_stay_near_the_corpus(spark):
     assert rows[2000].quality < rows[2002].quality < rows[2001].quality
 
 
+def plain_shares(rows, base):
+    """Shares by host and path without the document itself, from the evidence of all."""
+    def mean_weight(groups, overall):
+        groups = [(len(g), sum(g), centre) for g, centre in groups]
+        n, above = sum(g[0] for g in groups), len({g[2] for g in groups})
+        beyond = sum(k * (good / k - centre) ** 2 for k, good, centre in groups) - overall * (1 - overall) * (len(groups) - above)
+        return min(max(overall * (1 - overall) / max(beyond / n, 1e-9) - 1, 1), 1e6)
+
+    good = [1 / (1 + math.exp(-r.evidence) * (1 - base) / base) for r in rows]
+    hosts, paths = defaultdict(list), defaultdict(list)
+    for r, g in zip(rows, good):
+        hosts[r.source].append(g)
+        paths[r.source, r.lang].append(g)
+    overall = (sum(good) + base) / (len(good) + 1)
+    for_hosts = mean_weight([(g, overall) for g in hosts.values()], overall)
+    for_paths = mean_weight([(g, sum(hosts[k[0]]) / len(hosts[k[0]])) for k, g in paths.items()], overall)
+    for r, g in zip(rows, good):
+        host, path = hosts[r.source], paths[r.source, r.lang]
+        above = (sum(host) - g + for_hosts * overall) / (len(host) - 1 + for_hosts)
+        share = (sum(path) - g + for_paths * above) / (len(path) - 1 + for_paths)
+        yield above, share, 1 / (1 + math.exp(-r.evidence) * (1 - share) / share)
+
+
+def test_shares_equal_a_plain_count(spark):
+    rows = corpus() + [(4000 + i, "fine words" if i % 3 else "awful junk", f"l{i % 2}", f"s{i % 5}.example", None) for i in range(60)]
+    labels = spark.createDataFrame([(i, bool(i % 4)) for i in range(200)], "doc_id bigint, good boolean")
+    got = (quality.judged(spark.createDataFrame(rows, SCHEMA), labels)
+           .select("doc.source", "doc.lang", "evidence", "host_share", "path_share", "quality").collect())
+    for r, want in zip(got, plain_shares(got, 151 / 202)):
+        assert (r.host_share, r.path_share, r.quality) == pytest.approx(want, rel=1e-6)
+
+
+def test_words_without_blanks(spark):
+    # Made-up sentences: the phrase that tells the classes apart is never at the beginning.
+    start = ["今天天气很好我们", "他们昨天去了学校", "这本书是关于历史"]
+    rows = [(i, start[i % 3] + ("有毒广告内容" if i % 2 else "一起学习知识") + start[(i + 1) % 3], "zh", f"s{i % 3}", None) for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2 == 0) for i in range(90)], "doc_id bigint, good boolean")
+    kept = {r.doc_id for r in quality.good_documents(spark.createDataFrame(rows, SCHEMA), labels).collect()}
+    assert kept == {i for i in range(0, 120, 2)}
+
+
 def test_good_documents_keep_their_columns(spark):
     odd = [(3000, None, None, None, None), (3001, "", "en", None, None), (None, "fine words", None, "good.example", None),
            (1, corpus()[1][1], "en", "good.example", "x"), (3002, "fine " * 200_000, "en", "good.example", None)]
