@@ -85,14 +85,16 @@ def fit(rows: Sequence[np.ndarray], good: Sequence[bool], steps: int = STEPS, pe
     y = np.asarray(good, dtype=bool)
     if not len(y) or y.min() == y.max():
         return weights
-    slots, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
-    doc, mine = np.repeat(np.arange(len(y)), lengths), np.repeat(y, lengths)
-    yes, no = np.bincount(slots[mine], minlength=n_slots), np.bincount(slots[~mine], minlength=n_slots)
+    counts = np.zeros((2, n_slots), dtype=np.int32)
+    for row, mine in zip(rows, y.astype(int).tolist()):
+        counts[mine, row] += 1
+    no, yes = counts
     scale = np.log((yes + 1) / (y.sum() + 2)) - np.log((no + 1) / ((~y).sum() + 2))
     scale[abs(scale) < np.maximum(LEAST_RATIO, LEAST_ERRORS * np.sqrt(1 / (yes + 1) + 1 / (no + 1)))] = 0
-    told = scale[slots] != 0
-    used, at = np.unique(slots[told], return_inverse=True)
-    doc, x = doc[told], scale[slots[told]]
+    telling = [row[scale[row] != 0] for row in rows]
+    doc, slots = np.repeat(np.arange(len(y)), [len(row) for row in telling]), np.concatenate(telling)
+    used, at = np.unique(slots, return_inverse=True)
+    x = scale[slots]
     w, mean, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     each = np.where(y, 0.5 / y.sum(), 0.5 / (~y).sum())
     for step in range(1, steps + 1):
@@ -121,10 +123,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return pa.array((features(t.as_py()).tobytes() for t in texts), pa.binary())
 
     rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
-            .join(F.broadcast(chosen), "_id").select("_id", "good", packed("_text").alias("features")).toPandas()
-            .sort_values(["_id", "good", "features"]))
-    slots = [np.frombuffer(f, dtype=np.int32) for f in rows["features"]]
-    return fit(slots, rows["good"].tolist()), (rows["good"].sum() + 1) / (len(rows) + 2)
+            .join(F.broadcast(chosen), "_id").select("_id", "good", packed("_text").alias("features")).toArrow())
+    good, ids = rows["good"].to_numpy(), rows["_id"].to_numpy()
+    slots = [np.frombuffer(f.as_py(), dtype=np.int32) for f in rows["features"]]
+    order = np.lexsort(([len(s) for s in slots], good, ids)).tolist()
+    return fit([slots[i] for i in order], good[order].tolist()), (good.sum() + 1) / (len(good) + 2)
 
 
 def _log_odds(share: Column) -> Column:
