@@ -36,3 +36,46 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears at once, complete, under its name."""
+    fs, hpath = _fs_path(spark, path)
+    partial = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f"_{hpath.getName()}")
+    stream = fs.create(partial, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not fs.rename(partial, hpath):
+        raise OSError(f"could not name {path}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has written itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another name at once."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.rename(hpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {path} to {target}")

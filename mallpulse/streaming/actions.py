@@ -8,8 +8,8 @@ rows there and adds nothing. The table is its own de-duplication state,
 so no unbounded key set lives in the state store.
 
 Category counts are a streaming aggregation in update mode; each trigger
-upserts the changed categories and replaces the served top ten, re-ranked
-from the stored totals.
+merges the changed categories into the stored totals and replaces the served
+top ten, re-ranked from these.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mallpulse.plans.categories import category_action_counts, category_top10
-from mallpulse.sinks.tables import latest_by_key, read_batches, write_batch
+from mallpulse.plans.categories import category_action_counts
+from mallpulse.sinks.versions import KeyedTable, VersionedTable
 from mallpulse.sources.tables import USER_VISIT_ACTION
 from mallpulse.storage import exists
 from mallpulse.streaming.common import start
@@ -60,19 +60,25 @@ def read_ingested_stream_table(spark: SparkSession, table_path: str) -> DataFram
     return spark.read.schema(_ACTION_SCHEMA).parquet(table_path).select(*_ACTION_COLUMNS)
 
 
+def category_totals(path: str) -> KeyedTable:
+    return KeyedTable(path, "category_id string", "click_count bigint, order_count bigint, pay_count bigint",
+                      "concat_ws('.', pmod(xxhash64(category_id), 4))", add=False)
+
+
+def top_categories(path: str) -> VersionedTable:
+    return VersionedTable(path, f"{COUNTS_SCHEMA}, rank int")
+
+
 class CategoryCountsBatch:
-    """Upsert changed category counts and replace the served top ten."""
+    """Merge changed category counts and replace the served top ten."""
 
     def __init__(self, counts_path: str, top10_path: str):
-        self.counts_path = counts_path
-        self.top10_path = top10_path
+        self.counts, self.top10 = category_totals(counts_path), top_categories(top10_path)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        write_batch(changed, self.counts_path, batch_id)
-        current = current_category_counts(spark, self.counts_path)
-        top = category_top10_from_counts(current)
-        top.write.mode("overwrite").parquet(f"{self.top10_path}/batch_id={batch_id}")
+        self.counts.merge(changed, batch_id)
+        current = self.counts.rows(changed.sparkSession, batch_id + 1)
+        self.top10.replace(category_top10_from_counts(current), batch_id)
 
 
 def category_top10_from_counts(counts: DataFrame, n: int = 10) -> DataFrame:
@@ -83,7 +89,7 @@ def category_top10_from_counts(counts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def current_category_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    return latest_by_key(read_batches(spark, counts_path, COUNTS_SCHEMA), ["category_id"])
+    return category_totals(counts_path).rows(spark)
 
 
 def start_category_counts(actions_stream: DataFrame, counts_path: str, top10_path: str, checkpoint: str,
@@ -96,8 +102,4 @@ def start_category_counts(actions_stream: DataFrame, counts_path: str, top10_pat
 
 
 def served_top10(spark: SparkSession, top10_path: str) -> DataFrame:
-    from mallpulse.storage import list_subfolders
-    batches = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, top10_path) if n.startswith("batch_id=")]
-    if not batches:
-        return category_top10(spark.createDataFrame([], _ACTION_SCHEMA))
-    return spark.read.parquet(f"{top10_path}/batch_id={max(batches)}")
+    return top_categories(top10_path).read(spark)
