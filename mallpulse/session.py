@@ -53,6 +53,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/mallpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def results_dir(spark: SparkSession) -> str:
+    """Where result tables are kept: ``spark.mallpulse.results.dir``, or a folder beside the checkpoints."""
+    return spark.conf.get("spark.mallpulse.results.dir", None) or f"{shared_dir(spark)}/mallpulse/results"
+
+
 def scale_conf(input_bytes: int, executor_cores_total: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings sized for a run over ``input_bytes`` on ``executor_cores_total`` cores.
 

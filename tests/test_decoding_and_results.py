@@ -36,6 +36,21 @@ def test_every_task_can_be_stored(spark, data_dir):
         assert len(rows) == 4 and rows["area_click_top10"] > 0
 
 
+def test_reports_replace_their_own_rows(spark, data_dir, scratch):
+    base = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("spark.mallpulse.results.dir", scratch)
+    try:
+        for run in (offline.run_category_top10, offline.run_category_top10_sessions_for_task, offline.run_page_conversion_rate):
+            first, second = run(spark, base), run(spark, base)
+            assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect())) != []
+    finally:
+        spark.conf.unset("spark.mallpulse.results.dir")
+    tasks = [t.task_id for t in read_table(spark, base, "task_params").limit(2).collect()]
+    one, other = (offline.kept_report(spark.createDataFrame([(t,)], "task_id string"), "r", scratch, t) for t in tasks)
+    offline.kept_report(spark.createDataFrame([], "task_id string"), "r", scratch, tasks[0])
+    assert other.count() == 1 and offline.kept_report(one, "copy", scratch).count() == 1
+
+
 def test_an_empty_result_clears_the_old_one(spark, scratch):
     rows = spark.createDataFrame([("t", 1), ("t", 2)], "task_id string, n int")
     assert replace_partition(rows, f"{scratch}/t", "task_id", "t").count() == 2
