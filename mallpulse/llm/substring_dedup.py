@@ -4,9 +4,10 @@ A passage of ``window`` words that occurs twice contains the same phrase
 twice: the one with the smallest hash in it. Only such phrases are counted
 over the whole corpus. Around those that recur, every window is counted, which
 confirms the recurring passages. Documents are dealt into blocks of bounded
-size. Each block compiles its own passages into an Aho-Corasick automaton over
-word numbers, and all of its documents are streamed through it, which locates
-every occurrence.
+size, and so are the phrases that the passages of a block contain. Each block
+compiles how its phrases begin into an Aho-Corasick automaton over word
+numbers, and streams its documents through it. That locates every occurrence;
+only the words around these are compared with the confirmed passages.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from mallpulse.llm.words import read_corpus, run_hashes, word_hashes
 
 WINDOW = 35
 
+# Words of a phrase that the automaton looks for.
+ANCHOR_WORDS = 6
+
 # Text that one task holds at a time.
 BLOCK_BYTES = 8 << 20
 
@@ -45,9 +49,14 @@ def covered(starts: np.ndarray, lengths: np.ndarray | int, n_words: int) -> np.n
     return np.cumsum(edges[:-1]) > 0
 
 
-def _tally(found: list[np.ndarray], block: int) -> pa.Table:
+def _tally(found: list[np.ndarray], block: int, anchors: dict[int, bytes] | None = None) -> pa.Table:
+    """Count keys, and add the beginning of each phrase, which always counts as recurring."""
     keys, counts = np.unique(np.concatenate([*found, np.empty(0, dtype=np.uint64)]), return_counts=True)
-    return pa.table({"key": keys.view(np.int64), "block": np.full(len(keys), block, dtype=np.int32), "n": counts})
+    anchors = anchors or {}
+    keys = np.concatenate([keys, np.fromiter(anchors, dtype=np.uint64, count=len(anchors))])
+    return pa.table({"key": keys.view(np.int64), "block": np.full(len(keys), block, dtype=np.int32),
+                     "n": np.concatenate([counts, np.full(len(anchors), 2)]),
+                     "anchor": pa.array([None] * len(counts) + list(anchors.values()), pa.binary())})
 
 
 def _keys(table: pa.Table) -> np.ndarray:
@@ -62,25 +71,36 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 def _recurring(tallies: DataFrame) -> DataFrame:
     """Keys counted twice or more in all, with every block that has them; a key has one row for each block."""
-    return (tallies.withColumn("all", F.sum("n").over(Window.partitionBy("key"))).where("all > 1").select("key", "block"))
+    return (tallies.withColumn("all", F.sum("n").over(Window.partitionBy("key", F.col("anchor").isNull())))
+            .where("all > 1").select("key", "block", "anchor"))
+
 
+def passage_finder(anchors: list[bytes], passages: np.ndarray, window: int) -> Callable[[list[bytes]], np.ndarray]:
+    """Compile how phrases begin; the result marks the words of a text that lie in one of ``passages``.
 
-def passage_finder(texts: list[list[bytes]], repeated: list[np.ndarray], window: int) -> Callable[[list[bytes]], np.ndarray]:
-    """Compile the passages that repeated windows make up; the result marks their words in a text."""
+    ``passages`` are sorted hashes of ``window`` words each.
+    """
     numbers: dict[bytes, int] = {}
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for words, starts in zip(texts, repeated):
-        if starts.any():
-            edges = np.flatnonzero(np.diff(covered(np.flatnonzero(starts), window, len(words)).astype(np.int8), prepend=0, append=0))
-            for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                automaton.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in words[a:b]))
+    for anchor in anchors:
+        automaton.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in anchor.split()))
     if not numbers:
         return lambda words: np.zeros(len(words), dtype=bool)
     automaton.make_automaton()
+    phrase = window // 2 + 1
 
     def find(words: list[bytes]) -> np.ndarray:
-        hits = np.array(list(automaton.iter(tuple(numbers.get(w, 0) for w in words))), dtype=np.int64).reshape(-1, 2)
-        return covered(hits[:, 0] - hits[:, 1] + 1, hits[:, 1], len(words))
+        gone = np.zeros(len(words), dtype=bool)
+        hits = np.array([end - length + 1 for end, length in automaton.iter(tuple([numbers.get(w, 0) for w in words]))], dtype=np.int64)
+        if len(hits):
+            # A window with the phrase in it begins at most this far before the phrase; close hits share a stretch.
+            hits.sort()
+            starts, ends = np.maximum(hits - (window - phrase), 0), np.minimum(hits + window, len(words))
+            apart = np.flatnonzero(starts[1:] > ends[:-1])
+            for a, b in zip(starts[np.append(0, apart + 1)].tolist(), ends[np.append(apart, len(ends) - 1)].tolist()):
+                repeated = _among(run_hashes(word_hashes(words[a:b]), window), passages)
+                gone[a:b] |= covered(np.flatnonzero(repeated), window, b - a)
+        return gone
 
     return find
 
@@ -110,16 +130,21 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return _tally(found, key[0].as_py())
 
     def count_windows(key: tuple, table: pa.Table, phrases: pa.Table) -> pa.Table:
-        known, found = _keys(phrases), []
+        known, found, anchors = _keys(phrases), [], {}
         for words in words_of(table) if len(known) else ():
             hashes = word_hashes(words)
             own, at = smallest_phrases(hashes, window)
-            found.append(run_hashes(hashes, window)[_among(own, known)[at]])
-        return _tally(found, key[0].as_py())
+            near = _among(own, known)[at]
+            found.append(run_hashes(hashes, window)[near])
+            places = np.unique(at[near])
+            for phrase, i in zip(own[places].tolist(), places.tolist()):
+                if phrase not in anchors:
+                    anchors[phrase] = b" ".join(words[i:i + ANCHOR_WORDS])
+        return _tally(found, key[0].as_py(), anchors)
 
     def remove(key: tuple, table: pa.Table, windows: pa.Table) -> pa.Table:
-        known, texts = _keys(windows), words_of(table)
-        find = passage_finder(texts, [_among(run_hashes(word_hashes(w), window), known) for w in texts], window)
+        texts, is_passage = words_of(table), windows.column("anchor").is_null()
+        find = passage_finder(windows.column("anchor").drop_null().to_pylist(), _keys(windows.filter(is_passage)), window)
         rows: list[list] = [[], [], []]
         for words in texts:
             gone = find(words)
@@ -129,7 +154,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.table({"doc_id": table.column("doc_id"), "n_words": pa.array(rows[0], pa.int64()),
                          "n_removed": pa.array(rows[1], pa.int64()), "kept": pa.array(rows[2], pa.binary())})
 
-    tally = "key bigint, block int, n bigint"
+    tally = "key bigint, block int, n bigint, anchor binary"
     phrases = _recurring(dealt.groupBy("block").applyInArrow(count_phrases, tally))
     windows = _recurring(dealt.groupBy("block").cogroup(phrases.groupBy("block")).applyInArrow(count_windows, tally))
     return (dealt.groupBy("block").cogroup(windows.groupBy("block"))
