@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.ordering import with_running_total
-from mallpulse.llm.words import read_corpus, word_count
+from mallpulse.llm.words import read_corpus, with_row_number, word_count
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -175,20 +175,27 @@ class SourceMix:
         return used.join(sums, ["source_no", "start"], "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix draws the block that holds its first word.
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs``, each about as often as the mix takes its words; documents stay whole.
 
-    Documents stay whole. Ids name documents here: rows that repeat an id
-    share the largest count among them. Documents without words are never
-    drawn, which leaves them out.
+    A document is used as often as the mix takes all of it. What the mix takes
+    of documents in part is added up for each source, and as many of these
+    documents are used once more. So each source is within one document of its
+    target. Documents without words are never drawn, which leaves them out.
+    Rows with equal or null ids are used each on its own.
     """
-    mix = SourceMix(docs, id_col, **options)
-    uses = mix.draws.groupBy("source_no", "block").agg(F.count("*").cast("int").alias("_uses"))
-    counts = (mix.places.where("size > 0").withColumn("block", F.expr(f"start div {mix.block_words}"))
-              .join(uses, ["source_no", "block"]).groupBy("doc_id").agg(F.max("_uses").alias("_uses"))
-              .withColumnRenamed("doc_id", "_id"))
-    return (docs.join(counts, docs[id_col].eqNullSafe(counts["_id"]))
-            .withColumn("_turn", F.explode(F.sequence(F.lit(1), "_uses"))).select(*[docs[c] for c in docs.columns]))
+    rows, number = with_row_number(docs)
+    taken = (SourceMix(rows, number, **options).taken().where("size > 0")
+             .select("doc_id", "source_no", "size", F.expr("taken div size").alias("uses"), (F.col("taken") % F.col("size")).alias("part"))
+             .checkpoint())
+    partly = taken.where("part > 0")
+    missing = partly.groupBy("source_no").agg(F.sum("part").alias("missing"))
+    more = (with_running_total(partly, "source_no", ["doc_id"], "size", "before", partly.count()).join(missing, "source_no")
+            .where(F.col("before") + F.col("size") / 2 <= F.col("missing")).select("doc_id", F.lit(1).cast("bigint").alias("uses")))
+    uses = (taken.select("doc_id", "uses").unionByName(more).groupBy(F.col("doc_id").alias(number))
+            .agg(F.sum("uses").cast("int").alias("_uses")).where("_uses > 0"))
+    drawn = rows.select(F.struct(*docs.columns).alias("doc"), number).join(uses, number)
+    return drawn.select("doc", F.explode(F.sequence(F.lit(1), "_uses"))).select("doc.*")
 
 
 def run_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

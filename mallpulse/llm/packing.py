@@ -29,8 +29,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # Where a byte-level tokenizer cuts a text before it merges bytes.
 TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# White space too long for the faster library's pattern search.
-LONG_BLANK = re.compile(r"\s{1000}")
+# White space too long for the faster library's pattern search, and names of special tokens, which it doesn't know.
+STEADY_ONLY = re.compile(r"\s{1000}|<\|")
 
 
 def byte_ranks(path: str) -> dict[bytes, int]:
@@ -51,7 +51,8 @@ class TokenIds:
     """Token ids of texts as little-endian 32-bit numbers, by a byte-level BPE tokenizer file.
 
     ``tiktoken`` gives the same ids as ``tokenizers`` in a third of the time,
-    but fails on very long white space; texts with such go to ``tokenizers``.
+    but fails on very long white space and knows no special tokens; texts with
+    such go to ``tokenizers``.
     """
 
     def __init__(self, path: str):
@@ -60,10 +61,9 @@ class TokenIds:
 
         self._fast = tiktoken.Encoding("byte_bpe", pat_str=TOKEN_PATTERN, mergeable_ranks=byte_ranks(path), special_tokens={})
         self._steady = Tokenizer.from_file(path)
-        self._steady.encode_special_tokens = True
 
     def __call__(self, text: str) -> bytes:
-        if LONG_BLANK.search(text):
+        if STEADY_ONLY.search(text):
             ids = self._steady.encode(text, add_special_tokens=False).ids
         else:
             ids = self._fast.encode_ordinary(text)

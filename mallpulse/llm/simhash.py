@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.llm.components import connected_components
-from mallpulse.llm.words import read_corpus
+from mallpulse.llm.words import read_corpus, with_row_number
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -177,6 +177,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group, the first row stays, whatever the ids are."""
+    rows, number = with_row_number(docs)
+    classes = near_duplicates(rows, number, text_col, **options)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
+
+
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
     return near_duplicates(read_corpus(spark, base_dir))

@@ -35,6 +35,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_number(df: DataFrame) -> tuple[DataFrame, str]:
+    """The stored rows of ``df`` with a unique number each, and the name of its column, which no other has.
+
+    Ids may be null or repeated; these numbers are not.
+    """
+    name = "_row"
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
+
+
 def word_count(text: str | Column) -> Column:
     """Number of words in a text column; null counts as no words."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")

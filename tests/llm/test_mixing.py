@@ -6,6 +6,8 @@ from collections import defaultdict
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from mallpulse.llm import mixing
 
 SCHEMA = "doc_id bigint, text string, source string, size string"
@@ -68,6 +70,16 @@ def test_mixed_documents_stay_whole(spark):
     assert {(r.doc_id, r.text) for r in out.collect()} <= {(r[0], r[1]) for r in corpus()}
 
 
+def test_whole_documents_meet_the_targets(spark, data_dir):
+    docs = mixing.read_corpus(spark, f"{data_dir}/sf0.01")
+    wanted = {r.source: r for r in mixing.SourceMix(docs).taken().join(docs.select("doc_id", "source"), "doc_id")
+              .groupBy("source").agg(F.first("target").alias("target"), F.max("size").alias("longest")).collect()}
+    got = mixing.mixed_documents(docs).groupBy("source").agg(F.sum(mixing.word_count("text")).alias("words")).collect()
+    assert {r.source for r in got} == set(wanted)
+    for r in got:
+        assert abs(r.words - wanted[r.source].target) <= wanted[r.source].longest + 2 * mixing.BLOCK_WORDS
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.SourceMix(docs).taken().count() == 0 and mixing.mixed_documents(docs).count() == 0

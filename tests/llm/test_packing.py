@@ -19,9 +19,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
 
 
 def plain_ids(text: str) -> list[int]:
-    tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=150, deadline=None)
@@ -63,6 +61,10 @@ def test_plan_gives_each_piece_one_place():
         assert len(used) == plain_best_fit(histogram, top)
 
 
+def test_special_tokens_keep_their_ids():
+    assert np.frombuffer(packing.token_ids(PATH)("a<|endoftext|>"), dtype="<u4")[-1] == 50256
+
+
 def test_packs_odd_rows(spark):
     long = " ".join(str(i) for i in range(3000))
     rows = [(1, "hello world", 5), (2, None, 5), (3, "", None), (4, long, 5), (1, "hello world", 5), (None, "no id", 5)]

@@ -75,3 +75,12 @@ def test_near_duplicates_over_odd_rows(spark):
 
 def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    rows = [(1, "a b c d", 0), (1, "a b c d", 0), (None, "a b c d", 0), (None, "e f g h", 0), (2, None, 0), (3, "", 0), (4, "x y z", 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _row int").coalesce(1)
+    kept = simhash.one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, (docs.collect()[i] for i in (0, 3, 4, 6))))
+    assert simhash.one_of_each(docs.limit(0)).count() == 0
