@@ -7,13 +7,12 @@ writes its result as Parquet before the next one starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mallpulse.llm.line_dedup import deduplicated_lines
 from mallpulse.llm.mixing import mixed_documents
 from mallpulse.llm.packing import pack, token_pieces
 from mallpulse.llm.quality import good_documents, read_labels
-from mallpulse.llm.simhash import near_duplicates
+from mallpulse.llm.simhash import one_of_each
 from mallpulse.llm.words import read_corpus, stored
 
 
@@ -28,10 +27,8 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; documents without an id stay."""
-    classes = near_duplicates(docs)
-    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_id")).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """Of each group of near duplicates, one document."""
+    return one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
