@@ -31,7 +31,7 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str = "documents") ->
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder of this run and read it back, so that its size is known to the planner."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
