@@ -26,6 +26,8 @@ WINDOW = 35
 
 # Words of a phrase that the automaton looks for.
 ANCHOR_WORDS = 6
+# Stretches of text that are no further apart are hashed as one.
+NEAR_WORDS = 200
 
 # Text that one task holds at a time.
 BLOCK_BYTES = 8 << 20
@@ -80,23 +82,30 @@ def passage_finder(anchors: list[bytes], passages: np.ndarray, window: int) -> C
 
     ``passages`` are sorted hashes of ``window`` words each.
     """
-    numbers: dict[bytes, int] = {}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for anchor in anchors:
-        automaton.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in anchor.split()))
-    if not numbers:
+    split = [anchor.split() for anchor in anchors]
+    if not split:
         return lambda words: np.zeros(len(words), dtype=bool)
+    # Each word is a number of so many digits, so no node of the automaton has more children than there are digits.
+    distinct = list({w for anchor in split for w in anchor})
+    digits = -(-len(distinct).bit_length() // 6)
+    codes = {w: "".join(chr(i >> 6 * k & 63) for k in range(digits)) for i, w in enumerate(distinct, 1)}
+    unknown = chr(0) * digits
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for anchor in split:
+        automaton.add_word("".join([codes[w] for w in anchor]))
     automaton.make_automaton()
     phrase = window // 2 + 1
 
     def find(words: list[bytes]) -> np.ndarray:
         gone = np.zeros(len(words), dtype=bool)
-        hits = np.array([end - length + 1 for end, length in automaton.iter(tuple([numbers.get(w, 0) for w in words]))], dtype=np.int64)
+        text = "".join([codes.get(w, unknown) for w in words])
+        hits = np.array([end - length + 1 for end, length in automaton.iter(text)], dtype=np.int64)
+        hits = hits[hits % digits == 0] // digits
         if len(hits):
-            # A window with the phrase in it begins at most this far before the phrase; close hits share a stretch.
+            # A window with the phrase in it begins at most this far before the phrase. Close hits share a stretch to hash.
             hits.sort()
             starts, ends = np.maximum(hits - (window - phrase), 0), np.minimum(hits + window, len(words))
-            apart = np.flatnonzero(starts[1:] > ends[:-1])
+            apart = np.flatnonzero(starts[1:] > ends[:-1] + NEAR_WORDS)
             for a, b in zip(starts[np.append(0, apart + 1)].tolist(), ends[np.append(apart, len(ends) - 1)].tolist()):
                 repeated = _among(run_hashes(word_hashes(words[a:b]), window), passages)
                 gone[a:b] |= covered(np.flatnonzero(repeated), window, b - a)
