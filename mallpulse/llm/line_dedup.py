@@ -1,11 +1,10 @@
 """Drop lines that a site repeats on many of its pages.
 
 A line is boilerplate where the share of the site's pages that contain it
-exceeds a ratio. A line on few pages must exceed it by more than chance
-explains, so small sites lose their boilerplate too, while two pages that
-happen to share a line keep it. Pages with identical text count once, so a page that was
-copied many times does not turn its own text into boilerplate. Everything
-runs as DataFrame functions.
+exceeds a ratio. That holds for sites of every size, but a line on a single
+page is never boilerplate. Pages with identical text count once, so a page
+that was copied many times does not turn its own text into boilerplate.
+Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,10 +15,6 @@ from pyspark.sql import functions as F
 from mallpulse.llm.words import read_corpus, stored
 
 MAX_SHARE = 0.05
-# A line on fewer different pages than this is boilerplate only if a line with a share of just ``MAX_SHARE`` would
-# be on as many of the site's pages with at most this probability. A line on one page never is.
-LEAST_PAGES = 5
-MAX_CHANCE = 0.05
 
 
 def _lines(text: Column) -> Column:
@@ -30,17 +25,7 @@ def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.translate(line, "\r\t", "  ")))
 
 
-def _chance(n: Column, pages: Column, share: float, most: int) -> Column:
-    """Probability that ``n`` or more of ``pages`` have what each has with probability ``share``, for ``n`` up to ``most``."""
-    fewer, ways = F.lit(0.0), F.lit(1.0)
-    for k in range(most):
-        fewer += F.when(n > k, ways * share ** k * F.pow(F.lit(1.0 - share), pages - k)).otherwise(0.0)
-        ways = ways * (pages - k) / (k + 1)
-    return 1 - fewer
-
-
-def boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source", max_share: float = MAX_SHARE,
-                least_pages: int = LEAST_PAGES) -> DataFrame:
+def boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source", max_share: float = MAX_SHARE) -> DataFrame:
     """Hashes of each site's boilerplate lines: columns ``site``, ``lines`` (array of bigint).
 
     An array is bounded by the site's mean number of lines per page divided
@@ -50,10 +35,9 @@ def boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source
                         F.array_distinct(F.transform(F.filter(_lines(F.col(text_col)), lambda x: F.trim(F.translate(x, "\r\t", "  ")) != ""), _key)).alias("lines"))
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("pages"))
     counts = (pages.select("site", "page", F.explode("lines").alias("line")).distinct()
-              .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min(2, least_pages)))
-    enough = (F.col("n") >= least_pages) | (_chance(F.col("n"), F.col("pages"), max_share, least_pages - 1) <= MAX_CHANCE)
+              .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") > 1))
     return (counts.join(totals.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")))
-            .where((F.col("n") > F.col("pages") * max_share) & enough).groupBy("site").agg(F.collect_list("line").alias("lines")))
+            .where(F.col("n") > F.col("pages") * max_share).groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def without_boilerplate(docs: DataFrame, text_col: str = "text", site_col: str = "source", **limits) -> DataFrame:

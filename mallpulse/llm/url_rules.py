@@ -50,11 +50,9 @@ def _after_scheme(url: str | Column) -> Column:
     return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
 
 
-def candidate_rules(host: str, path: str, path_lengths: Sequence[int]) -> Column:
-    """Every rule that could fit, longest first: each domain above the host with each path beginning in use."""
-    labels = F.split(F.col(host), r"\.", -1)
-    n = F.size(labels)
-    domains = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
+def candidate_rules(host: str, path: str, path_lengths: Sequence[int], depth: int) -> Column:
+    """Every rule that could fit, longest first: the host's domains of up to ``depth`` labels with each path beginning in use."""
+    domains = F.array_distinct(F.array(*[F.substring_index(F.col(host), ".", -n) for n in range(1, depth + 1)]))
     lengths = F.filter(F.array(*[F.lit(x) for x in sorted(path_lengths, reverse=True)]), lambda x: x <= F.length(path))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(lengths, lambda x: F.concat(d, F.substring(F.col(path), F.lit(1), x)))))
     ranked = F.array_sort(F.transform(keys, lambda k: F.struct((-F.length(k)).alias("order"), k.alias("key"))))
@@ -125,11 +123,14 @@ def judged_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     A rule fits its host and all subdomains if the url's path starts with the
     rule's; the longest rule wins. ``rule`` is its host and path, or null
     where none fits and ``default`` is the verdict. A null url or one without
-    ``://`` has an empty host and path, which no rule fits.
+    ``://`` has an empty host and path, which no rule fits. Urls may be of any
+    length: no more domains of a host are looked up than the deepest rule has.
+    No pages give no rows.
     """
     spark = pages.sparkSession
     urls = pages.select(F.col(id_col).alias("page_id"), host_of(pages[url_col]).alias("host"), path_of(pages[url_col]).alias("path"))
-    asked = urls.withColumn("keys", candidate_rules("host", "path", {len(path) for _, path, _ in rules} or {1}))
+    depth = max((host.count(".") + 1 for host, _, _ in rules), default=1)
+    asked = urls.withColumn("keys", candidate_rules("host", "path", {len(path) for _, path, _ in rules} or {1}, depth))
     universe = asked.select(F.explode("keys").alias("key"))
     listed = spark.createDataFrame([(h + p, v) for h, p, v in rules], "key string, verdict string")
     known = FilterCascade(listed.select("key"), universe)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from math import comb
 
 from mallpulse.llm import line_dedup
 
@@ -19,7 +18,7 @@ def corpus():
                    (402, "\n".join(f"long {i}" for i in range(20_000)) + "\n  menu | home", "a.example", None, None)]
 
 
-def plain(rows, share, least):
+def plain(rows, share):
     pages, seen = defaultdict(set), defaultdict(set)
     for _, text, site, *_ in rows:
         pages[site].add(text)
@@ -27,10 +26,7 @@ def plain(rows, share, least):
             if line.strip():
                 seen[site, line.strip()].add(text)
 
-    def enough(n, size):
-        return n >= least or n > 1 and sum(comb(size, k) * share ** k * (1 - share) ** (size - k) for k in range(n, size + 1)) <= 0.05
-
-    bad = {k for k, v in seen.items() if len(v) > share * len(pages[k[0]]) and enough(len(v), len(pages[k[0]]))}
+    bad = {k for k, v in seen.items() if len(v) > max(1, share * len(pages[k[0]]))}
     return [None if t is None else "\n".join(x for x in t.split("\n") if (s, x.strip()) not in bad) for _, t, s, *_ in rows]
 
 
@@ -39,17 +35,17 @@ def test_matches_plain_count(spark):
     out = line_dedup.deduplicated_lines(docs)
     assert out.columns == docs.columns
     got = sorted(((r.doc_id, r.text, r.n_chars) for r in out.collect()), key=str)
-    want = [(r[0], t, None if t is None else len(t)) for r, t in zip(corpus(), plain(corpus(), 0.05, 5))]
+    want = [(r[0], t, None if t is None else len(t)) for r, t in zip(corpus(), plain(corpus(), 0.05))]
     assert got == sorted(want, key=str)
     assert ("one copied page\nwith two lines") in {t for _, t, _ in got}
 
 
-def test_small_sites_lose_lines_that_chance_does_not_explain(spark):
-    sizes = [(2, 2), (2, 4), (2, 7), (2, 8), (3, 10), (4, 20), (4, 50), (1, 1), (1, 3)]
+def test_the_ratio_decides_on_sites_of_every_size(spark):
+    sizes = [(2, 2), (2, 8), (2, 39), (2, 40), (3, 59), (3, 60), (4, 50), (5, 99), (5, 100), (1, 1), (1, 3)]
     rows = [(i, f"page {i}" + "\nmenu" * (i < n), f"{n} of {size}", 1, None) for n, size in sizes for i in range(size)]
     out = line_dedup.deduplicated_lines(spark.createDataFrame(rows, SCHEMA)).where("text like '%menu'").select("source").distinct()
-    assert {r.source for r in out.collect()} == {"2 of 8", "4 of 50", "1 of 1", "1 of 3"}
-    assert sorted(plain(rows, 0.05, 5)) == sorted(r.text for r in line_dedup.deduplicated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert {r.source for r in out.collect()} == {"2 of 40", "3 of 60", "5 of 100", "1 of 1", "1 of 3"}
+    assert sorted(plain(rows, 0.05)) == sorted(r.text for r in line_dedup.deduplicated_lines(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
 def test_counts_lines(spark):

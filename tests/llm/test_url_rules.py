@@ -12,7 +12,7 @@ from mallpulse.llm import url_rules
 URLS = [None, "", "example.com/en/", "http://", "http:///en/", "HTTP://WWW.Example.COM/en/x?y#z", "http://example.com/en/", "http://example.com/EN/",
         "http://example.com", "http://example.com?/en/", "https://a.b.example.com/en/1", "https://notexample.com/en/", "http://x.net/es/1",
         "http://x.net/fr", "http://x.net/fr/", "http://net/es/", "ftp://x.org/a://b/en/", "http://x.com:80/en/", "http://É.com/é\n/x", "http://.com/",
-        "http://x.com/" + "long/" * 50_000, "http://x.net/es/1"]
+        "http://x.com/" + "long/" * 50_000, "http://x.net/es/1", "http://" + "a." * 50_000 + "www.example.com/en/"]
 
 
 def plain(url, rules):
