@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def utc_hour(ts: str | Column) -> Column:
     return truncate(ts, _MICROS_PER_HOUR)
 
 
+def utc_midnight(day: dt.date) -> Column:
+    """The instant a given UTC day begins, as a constant that filters can push to the scan."""
+    return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * _MICROS_PER_DAY))
+
+
 def next_utc_midnight(day: str | Column) -> Column:
     """The instant a UTC day ends (the following midnight)."""
     d = _c(day)

@@ -2,20 +2,26 @@
 
 Copies share ``action_id`` (and so the whole row, including the landing
 date), so ``dropDuplicates(["action_id"])`` keeps one and the write can
-replace just the date partitions present in the input. The quality report
+replace just the date partitions present in the input. Late rows land in
+partitions of later dates, so the range of action times in each partition is
+kept beside the table: a reader of a few days opens only the partitions whose
+range reaches them. The quality report
 counts copies, late rows and unknown dimension keys per landed partition,
 pre-aggregating by key before looking the keys up.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mallpulse.functions.actions import is_product_click
-from mallpulse.functions.timeparts import utc_day_text
+from mallpulse.functions.timeparts import utc_day_text, utc_midnight
 from mallpulse.session import run_dir
 from mallpulse.sinks.tables import replace_partitions
+from mallpulse.sinks.versions import VersionedTable
 from mallpulse.sources.tables import USER_VISIT_ACTION, read_table
 
 
@@ -25,6 +31,22 @@ def clean_actions(actions: DataFrame) -> DataFrame:
     return once.withColumn("is_late", F.coalesce(F.col("date") != utc_day_text("action_time"), F.lit(False)))
 
 
+def _time_ranges(path: str) -> VersionedTable:
+    return VersionedTable(f"{path.rstrip('/')}_time_ranges", "date string, first_time timestamp, last_time timestamp")
+
+
+def widen_time_ranges(actions: DataFrame, path: str) -> None:
+    """Extend the stored range of each date partition by the rows about to be written to it.
+
+    This comes before the write, and ranges never shrink, so a reader misses
+    no row wherever a run is interrupted. One run at a time may write a table.
+    """
+    fresh = actions.groupBy("date").agg(F.min("action_time").alias("first_time"), F.max("action_time").alias("last_time"))
+    table = _time_ranges(path)
+    both = table.read(actions.sparkSession).unionByName(fresh)
+    table.replace(both.groupBy("date").agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")).coalesce(1))
+
+
 def ingest_actions(actions: DataFrame, out_path: str) -> dict[str, int]:
     """Write the cleaned log partitioned by date, replacing only the dates present.
 
@@ -33,6 +55,7 @@ def ingest_actions(actions: DataFrame, out_path: str) -> dict[str, int]:
     """
     spark = actions.sparkSession
     cleaned = clean_actions(actions)
+    widen_time_ranges(actions, out_path)
     replace_partitions(cleaned.hint("rebalance", F.col("date")), out_path, ["date"])
     written = spark.read.schema(_INGESTED_SCHEMA).parquet(out_path)
     dates = [r["date"] for r in actions.select("date").distinct().collect()]
@@ -53,6 +76,19 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[f.name for f in USER_VISIT_ACTION.fields], "is_late")
 
 
+def read_ingested_days(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The ingested actions of the UTC days from ``first`` to ``last``.
+
+    Partitions whose range of action times lies outside are not opened; those
+    without a known range are.
+    """
+    start, end = utc_midnight(first), utc_midnight(last + dt.timedelta(days=1))
+    outside = _time_ranges(path).read(spark).where((F.col("last_time") < start) | (F.col("first_time") >= end) | F.col("last_time").isNull())
+    closed = [r.date for r in outside.where("date is not null").select("date").collect()]
+    rows = read_ingested(spark, path).where((F.col("action_time") >= start) & (F.col("action_time") < end))
+    return rows.where(F.col("date").isNull() | ~F.col("date").isin(closed)) if closed else rows
+
+
 def action_log_quality(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
     """Per landed date: rows, copies, late rows, null and unknown cities, unknown clicked products."""
     flagged = actions.select(

@@ -14,19 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mallpulse.functions.timeparts import utc_midnight
 from mallpulse.plans.categories import category_top10, category_top_sessions
+from mallpulse.plans.ingest import read_ingested, read_ingested_days
 from mallpulse.plans.pages import flow_pairs, page_conversion_rate
 from mallpulse.sources.tables import read_table
 from mallpulse.sources.tasks import TaskConditions, default_task_id, load_task, task_conditions
 
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _utc_midnight(day: dt.date):
-    micros = (day - _EPOCH).days * 86_400_000_000
-    return F.timestamp_micros(F.lit(micros))
-
-
 def users_matching_profile(users: DataFrame, cond: TaskConditions) -> DataFrame:
     """Users meeting every profile condition the task sets; all users when it sets none."""
     out = users.select("user_id", "age", "professional", "gender")
@@ -47,8 +41,8 @@ def task_filtered_actions(actions: DataFrame, users: DataFrame, cond: TaskCondit
     """The actions a task selects, with the table's columns unchanged."""
     if not cond.valid:
         return actions.filter(F.lit(False))
-    out = actions.filter((F.col("action_time") >= _utc_midnight(cond.start_date))
-                         & (F.col("action_time") < _utc_midnight(cond.end_date + dt.timedelta(days=1))))
+    out = actions.filter((F.col("action_time") >= utc_midnight(cond.start_date))
+                         & (F.col("action_time") < utc_midnight(cond.end_date + dt.timedelta(days=1))))
     if cond.city_ids is not None:
         out = out.filter(F.col("city_id").isin(list(cond.city_ids)))
     if cond.has_profile:
@@ -65,6 +59,13 @@ def task_filtered_actions(actions: DataFrame, users: DataFrame, cond: TaskCondit
     return out.select(*actions.columns)
 
 
+def task_actions_from_ingested(spark: SparkSession, path: str, users: DataFrame, cond: TaskConditions) -> DataFrame:
+    """The actions a task selects from the ingested log; only partitions that can hold its days are opened."""
+    if not cond.valid:
+        return task_filtered_actions(read_ingested(spark, path), users, cond)
+    return task_filtered_actions(read_ingested_days(spark, path, cond.start_date, cond.end_date), users, cond)
+
+
 def category_top10_for_task(actions: DataFrame, cond: TaskConditions, n: int = 10) -> DataFrame:
     top = category_top10(actions, n)
     return top.select(F.lit(cond.task_id).alias("task_id"), *top.columns)
