@@ -29,9 +29,6 @@ RULES = (
 )
 DEFAULT_VERDICT = "allow"
 
-# Largest filter of one level, 8 MB; enough for about a million rules against a thousand billion urls.
-MAX_BITS = 1 << 26
-
 
 def host_of(url: str | Column) -> Column:
     """Lower-cased host: what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end; else empty."""
@@ -60,31 +57,32 @@ def candidate_rules(host: str, path: str, path_lengths: Sequence[int], depth: in
 
 
 class FilterLevel:
-    """One Bloom filter: its bits as a constant, and how a key is looked up in it."""
+    """One Bloom filter: its bits as a constant, and how a key is looked up in it.
+
+    It takes about 30 bits a key against a thousand billion others: less than
+    the list of rules, which the caller holds.
+    """
 
     def __init__(self, keys: DataFrame, n_keys: int, false_share: float, seed: int):
-        bits = math.ceil(-n_keys * math.log(false_share) / math.log(2) ** 2) + 1
-        if bits > MAX_BITS:
-            raise ValueError(f"a filter for {n_keys} keys needs {bits} bits; at most {MAX_BITS} are sent to the executors")
-        self.size, self.seed = 8 * -(-bits // 8), seed
-        self.probes = max(1, round(-math.log2(false_share)))
-        places = keys.select(F.explode(F.array(*[self._place(F.col("key"), i) for i in range(self.probes)])).alias("at"))
-        filled = (places.groupBy(F.expr("at div 8").alias("byte"))
-                  .agg(F.bit_or(F.expr("shiftleft(1, cast(at % 8 as int))")).alias("bits")).toArrow())
-        table = np.zeros(self.size // 8, dtype=np.uint8)
-        table[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
+        self.words, self.seed = math.ceil(-n_keys * math.log(false_share) / math.log(2) ** 2 / 64) + 1, seed
+        self.probes = F.array(*[F.lit(i) for i in range(max(1, round(-math.log2(false_share))))])
+        places = keys.select(F.explode(F.transform(self.probes, lambda i: self._place(F.col("key"), i))).alias("at"))
+        filled = (places.groupBy(F.expr("at div 64").alias("word"))
+                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).toArrow())
+        table = np.zeros(self.words, dtype="<i8")
+        table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         self.bits = F.lit(table.tobytes())
 
-    def _place(self, key: Column, probe: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(probe), key), F.lit(self.size))
+    def _place(self, key: Column, probe: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(self.seed), probe, key), F.lit(64 * self.words))
 
     def has(self, key: Column) -> Column:
-        found = F.lit(True)
-        for i in range(self.probes):
-            at = self._place(key, i)
+        def is_set(probe: Column) -> Column:
+            at = self._place(key, probe)
             byte = F.conv(F.hex(F.substring(self.bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-            found = found & (F.getbit(byte, (at % 8).cast("int")) == 1)
-        return found
+            return F.getbit(byte, (at % 8).cast("int")) == 1
+
+        return F.forall(self.probes, is_set)
 
 
 class FilterCascade:
