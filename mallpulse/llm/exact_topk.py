@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mallpulse.llm.words import read_corpus, stored
@@ -104,11 +104,10 @@ class PivotTable:
         self.squares = np.array([r["square"] for r in files])
         self.low, self.high = (np.array([[r[f"{n}{i}"] for i in range(len(points))] for r in files]) for n in ("low", "high"))
 
-    def search(self, queries: DataFrame, top: int, elsewhere: bool, n_queries: int) -> DataFrame:
+    def search(self, queries: DataFrame, top: int, elsewhere: bool) -> DataFrame:
         """Best products of ``queries`` (rows of the table, with ``least``): in their own files, or in all others
         that can reach ``least``. Columns ``query_id``, ``id``, ``score``."""
         files, parts, squares, low, high = self.files, self.parts, self.squares, self.low, self.high
-        turns = -(-n_queries // QUERY_ROWS) or 1
 
         def route(batches):
             for batch in batches:
@@ -139,12 +138,18 @@ class PivotTable:
                         column.append(values)
             return pa.table({n: np.concatenate(c) for n, c in zip(("query_id", "id", "score"), rows)})
 
+        def of_file(values: dict) -> Column:
+            pairs = [F.lit(int(x)) for pair in values.items() for x in pair]
+            return F.create_map(*pairs)[F.col("file")] if pairs else F.lit(None).cast("int")
+
         routed = (queries.select("id", "v", "far", "file", "least")
-                  .mapInArrow(route, "id bigint, v array<bigint>, far array<double>, least double, file int, part int")
-                  .withColumn("turn", F.pmod(F.xxhash64("id"), F.lit(turns)).cast("int")))
-        split = F.create_map(*[F.lit(int(x)) for pair in zip(files, parts) for x in pair]) if len(files) else F.lit(None).cast("map<int,int>")
-        filed = (self.rows.withColumn("part", F.pmod(F.xxhash64("id"), split[F.col("file")]).cast("int"))
-                 .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))))
+                  .mapInArrow(route, "id bigint, v array<bigint>, far array<double>, least double, file int, part int"))
+        # A file is copied once for each share of the queries that ask for it; others are not read.
+        asking = routed.where("part = 0").groupBy("file").count().collect()
+        turns = of_file({r["file"]: -(-r["count"] // QUERY_ROWS) for r in asking})
+        routed = routed.withColumn("turn", F.pmod(F.xxhash64("id"), turns).cast("int"))
+        filed = (self.rows.where(turns.isNotNull()).withColumn("part", F.pmod(F.xxhash64("id"), of_file(dict(zip(files, parts)))).cast("int"))
+                 .withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1))))
         return (routed.groupBy("file", "part", "turn").cogroup(filed.groupBy("file", "part", "turn"))
                 .applyInArrow(compare, "query_id bigint, id bigint, score bigint"))
 
@@ -157,11 +162,10 @@ def top_products(table: DataFrame, is_query, id_col: str = "vec_id", vector_col:
     """
     index = PivotTable(scaled_vectors(table, id_col, vector_col, scale), pivots)
     queries = index.rows.where(is_query).withColumn("least", F.lit(float("-inf")))
-    n = queries.count()
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    near = index.search(queries, top, False, n).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).checkpoint()
+    near = index.search(queries, top, False).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).checkpoint()
     least = near.where(F.col("rank") == top).select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("found"))
-    others = index.search(queries.join(least, "id", "left").withColumn("least", F.coalesce("found", "least")), top, True, n)
+    others = index.search(queries.join(least, "id", "left").withColumn("least", F.coalesce("found", "least")), top, True)
     return (near.drop("rank").union(others).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .select("query_id", "rank", F.col("id").alias("vec_id"), "score"))
 
