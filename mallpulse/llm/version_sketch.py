@@ -6,8 +6,9 @@ Subtracting the tables of two versions cancels what they share. A cell left
 with a single digest is known by the check bits in it; taking that digest out
 of its other cells frees further ones, until all differing digests are
 recovered. If that fails, larger tables are tried, over sections of the
-digests so that long texts cost in proportion. Everything runs as DataFrame
-functions.
+digests. Sections come from halving the sets again and again, so a long text
+costs in proportion to its length and its logarithm. Everything runs as
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ PARTS = 3
 CELLS = 8
 ROUNDS = 10
 
-# Sizes of a part to try after the fingerprint's own, and digests that one section holds on average.
+# Sizes of a part to try after the fingerprint's own, and digests that one section holds on average, at most.
 LARGER_CELLS = (16, 64, 256, 1024)
 SECTION_DIGESTS = 12
 
@@ -82,24 +83,33 @@ def recovered(difference: Column, cells: int = CELLS) -> Column:
                        lambda s: F.when(F.forall(s["table"], lambda x: x == 0), s["found"]))
 
 
+def sections(a: Column, b: Column) -> Column:
+    """Two sets of digests dealt by their hash into small sections: an array of structs ``a``, ``b``."""
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2((F.size(a) + F.size(b)) / SECTION_DIGESTS)).cast("int"))
+
+    def halves(groups: Column, bit: Column) -> Column:
+        def half(own: Column, value: int) -> Column:
+            return F.filter(own, lambda k: F.call_function("shiftright", k, bit).bitwiseAND(F.lit(1)) == value)
+
+        return F.flatten(F.transform(groups, lambda g: F.array(*[
+            F.struct(half(g["a"], value).alias("a"), half(g["b"], value).alias("b")) for value in (0, 1)])))
+
+    bits = F.array(*[F.lit(bit) for bit in range(24, 64)])
+    return F.aggregate(F.slice(bits, F.lit(1), halvings), F.array(F.struct(a.alias("a"), b.alias("b"))), halves)
+
+
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Digests that are in one of the sets ``a`` and ``b`` only.
 
-    The fingerprints are tried first. Where they hold too little, the digests
-    are dealt into sections by their hash, and each section is tried with
-    larger and larger tables.
+    The fingerprints are tried first. Where they hold too little, each section
+    of the digests is tried with larger and larger tables. A section that even
+    the largest can't tell apart is compared digest by digest.
     """
-    sections = F.ceil((F.size(a) + F.size(b)) / SECTION_DIGESTS)
-
-    def section(keys: Column, i: Column) -> Column:
-        return F.filter(keys, lambda k: F.pmod(F.shiftright(k, 24), sections) == i)
-
     def larger(own: Column) -> Column:
-        return F.coalesce(*[recovered(subtract(sketch(own["a"], n), sketch(own["b"], n)), n) for n in LARGER_CELLS])
+        return F.coalesce(*[recovered(subtract(sketch(own["a"], n), sketch(own["b"], n)), n) for n in LARGER_CELLS],
+                          F.concat(F.array_except(own["a"], own["b"]), F.array_except(own["b"], own["a"])))
 
-    return F.coalesce(recovered(subtract(sketch_a, sketch_b)), F.flatten(F.transform(
-        F.sequence(F.lit(0).cast("bigint"), sections - 1),
-        lambda i: _bind(F.struct(section(a, i).alias("a"), section(b, i).alias("b")), larger))))
+    return F.coalesce(recovered(subtract(sketch_a, sketch_b)), F.flatten(F.transform(sections(a, b), larger)))
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
@@ -133,3 +143,24 @@ def compare_versions(df: DataFrame, old_col: str, new_col: str) -> DataFrame:
     total, n = F.size("_a") + F.size("_b"), F.size("_apart")
     return apart.select("row", F.array_intersect("_apart", "_a").alias("removed"), F.array_intersect("_apart", "_b").alias("added"),
                         F.when(total == 0, 1.0).otherwise((total - n) / (total + n)).alias("likeness"))
+
+
+def fingerprints(df: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, and how alike the texts are by them.
+
+    ``df`` has ``doc_id``, ``text``, ``edited`` (another version of the text)
+    and ``next_digests`` (``digests`` of another document). Each row gives one
+    row; null texts count as empty.
+    """
+    texts = df.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited")], "next_digests")
+    rows = texts.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), F.col("next_digests").alias("next"))
+    for name in ("own", "changed", "next"):
+        rows = rows.withColumn(f"{name}_sketch", sketch(F.col(name)))
+
+    def near(other: str) -> Column:
+        return likeness(F.col("own"), F.col(other), F.col("own_sketch"), F.col(f"{other}_sketch"))
+
+    return rows.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own_sketch")).alias("fingerprint"),
+                       as_text(F.col("changed_sketch")).alias("edited_fingerprint"),
+                       near("changed").alias("near_edited"), near("next").alias("near_next"))

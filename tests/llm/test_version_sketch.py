@@ -35,6 +35,20 @@ def test_recovers_the_differing_paragraphs(spark):
         assert got[i].likeness == (len(old & new) / len(old | new) if old | new else 1)
 
 
+def test_sections_hold_every_digest_once(spark):
+    df = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda i: F.xxhash64(i)).alias("a"))
+    found = df.select("a", vs.sections(F.col("a"), F.slice("a", 1, 100)).alias("s")).first()
+    assert sorted(x for s in found.s for x in s.a) == sorted(found.a) and sum(len(s.b) for s in found.s) == 100
+    assert len(found.s) == 512 and max(len(s.a) for s in found.s) < 40
+
+
+def test_without_larger_tables_digests_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(vs, "LARGER_CELLS", ())
+    old, new = [f"a{i}" for i in range(300)], [f"a{i}" for i in range(200, 450)]
+    row = vs.compare_versions(spark.createDataFrame([("\n".join(old), "\n".join(new))], "old string, new string"), "old", "new").first()
+    assert (len(row.removed), len(row.added), row.likeness) == (200, 150, 100 / 450)
+
+
 def test_small_tables_fail_rather_than_err(spark):
     df = vs.with_fingerprint(spark.range(500).select(F.array_join(F.transform(F.sequence(F.lit(1), F.pmod("id", F.lit(40)) + 1), lambda i: F.concat_ws("-", i, "id")), "\n").alias("text")))
     found = df.select("digests", vs.recovered(F.col("sketch")).alias("found")).collect()
