@@ -23,7 +23,7 @@ PARTS = 3
 CELLS = 8
 ROUNDS = 10
 
-# Sizes of a part to try after the fingerprint's own, and digests that one section holds on average, at most.
+# Sizes of a part to try after the fingerprint's own, and about how many digests a section holds.
 LARGER_CELLS = (16, 64, 256, 1024)
 SECTION_DIGESTS = 12
 
@@ -85,7 +85,7 @@ def recovered(difference: Column, cells: int = CELLS) -> Column:
 
 def sections(a: Column, b: Column) -> Column:
     """Two sets of digests dealt by their hash into small sections: an array of structs ``a``, ``b``."""
-    halvings = F.greatest(F.lit(0), F.ceil(F.log2((F.size(a) + F.size(b)) / SECTION_DIGESTS)).cast("int"))
+    halvings = F.greatest(F.lit(0), F.rint(F.log2((F.size(a) + F.size(b)) / SECTION_DIGESTS)).cast("int"))
 
     def halves(groups: Column, bit: Column) -> Column:
         def half(own: Column, value: int) -> Column:
